@@ -1,0 +1 @@
+"""Sinks that export results."""
