@@ -1,0 +1,68 @@
+"""Bounded-memory summaries: heavy hitters by the Misra-Gries algorithm.
+
+Distinct counts and quantiles use Spark's own sketches (HyperLogLog++ in
+``approx_count_distinct``, Greenwald-Khanna in ``percentile_approx``).  For
+frequent items Spark has none that can be read back per item, so each task
+keeps a Misra-Gries summary of at most ``k`` counters over its Arrow
+batches.  A summary undercounts an item by at most (rows seen) / (k + 1);
+the per-task summaries are added up, which keeps the total undercount within
+n / (k + 1) for n rows overall.  Memory per task is ``k`` counters plus one
+batch, whatever the data size or skew.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+SUMMARY_SCHEMA = StructType([
+    StructField("item", StringType()),
+    StructField("count", LongType()),
+    StructField("rows", LongType()),
+])
+
+
+def _shrink(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summarise(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            values = batch["item"].dropna()
+            rows += len(values)
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            counts = _shrink(counts, k)
+        out = pd.DataFrame({"item": counts.index.astype(object), "count": counts.values.astype("int64")})
+        out["rows"] = 0
+        # One extra row carries this task's row count.
+        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})], ignore_index=True)
+
+    return run
+
+
+def heavy_hitters(df: DataFrame, col: str, min_share: float, k: int) -> DataFrame:
+    """Items whose estimated share of the non-null ``col`` values reaches ``min_share``.
+
+    Returns ``(item, count)`` with ``count`` a lower estimate that is at most
+    n / (k + 1) below the exact count.  Every item whose true share is at
+    least ``min_share + 1 / (k + 1)`` is reported.
+    """
+    summaries = df.select(F.col(col).cast("string").alias("item")).mapInPandas(_summarise(k), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+    total = merged.agg(F.sum("rows").alias("_n"))
+    items = merged.where(F.col("item").isNotNull()).crossJoin(total)
+    return items.where(F.col("count") >= F.col("_n") * F.lit(min_share)).select(
+        "item", F.col("count").cast("bigint").alias("count")
+    )
