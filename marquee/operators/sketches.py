@@ -61,8 +61,8 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, k: int) -> DataFram
     """
     summaries = df.select(F.col(col).cast("string").alias("item")).mapInPandas(_summarise(k), SUMMARY_SCHEMA)
     merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows").alias("_n"))
-    items = merged.where(F.col("item").isNotNull()).crossJoin(total)
-    return items.where(F.col("count") >= F.col("_n") * F.lit(min_share)).select(
+    total = merged.agg(F.sum("rows")).scalar()
+    items = merged.where(F.col("item").isNotNull())
+    return items.where(F.col("count") >= total * F.lit(min_share)).select(
         "item", F.col("count").cast("bigint").alias("count")
     )
