@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Above this many rows a top-N result is not broadcast to the joins that use it.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Above this many groups, per-group means are joined back by a shuffle instead of a broadcast.
+GROUP_BROADCAST_LIMIT = 100_000
 
 
 def min_support(df: DataFrame, count_col: str, floor: int) -> DataFrame:
@@ -108,12 +110,15 @@ def scored_per_group(
 ) -> DataFrame:
     """Score rows against the mean of their own group.
 
-    The group means come from a partial-then-final aggregation; joining them
-    back keeps every group's rows spread over many tasks instead of pulling a
-    whole group into one window partition.
+    The group means come from a partial-then-final aggregation.  Their number
+    is counted first: up to ``GROUP_BROADCAST_LIMIT`` groups they are
+    broadcast, so the rows stay where they are and a later per-group top-N
+    can cut each task's rows before any shuffle by group; a hot group never
+    travels whole.  Beyond the limit the means are joined by a shuffle.
     """
-    means = rows.groupBy(*group_cols).agg(F.avg(F.col(votes).cast("double")).alias(mean_col))
-    joined = rows.join(means, list(group_cols), "inner")
+    means = rows.groupBy(*group_cols).agg(F.avg(F.col(votes).cast("double")).alias(mean_col)).persist()
+    small = means.count() <= GROUP_BROADCAST_LIMIT
+    joined = rows.join(F.broadcast(means) if small else means, list(group_cols), "inner")
     return weighted_score(joined, votes, rating, F.col(mean_col), out)
 
 
