@@ -95,40 +95,50 @@ def min_label_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 def bipartite_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
-    max_rounds: int = 300,
-    check_every: int = 4,
+    tolerance: float = 1e-6,
+    max_sweeps: int = 200,
+    check_every: int = 2,
 ) -> DataFrame:
     """(node, rank) solving r = (1 - d) / n + d * sum of r(u) / deg(u) over neighbours.
 
-    Both sides of the bipartite edge list are nodes.  Power iteration from
-    the uniform vector; every ``check_every`` rounds the largest relative
-    change is measured and the loop stops once it is below ``tolerance``.
-    The error after stopping is at most about tolerance / (1 - d).
+    Both sides of the bipartite edge list are nodes, and every edge links a
+    title to a person, so a sweep updates all titles from the people's ranks
+    and then all people from the new title ranks (Gauss-Seidel order).  One
+    sweep reads every edge once in each direction, like one plain power
+    step, but shrinks the error by d squared instead of d.  Each rank table
+    is read once per sweep, so the plan stays a straight chain; the people's
+    ranks are checkpointed every ``check_every`` sweeps, where the largest
+    relative change is measured.  The loop stops below ``tolerance``, which
+    leaves an error of a few times ``tolerance``.
     """
-    titles = edges.groupBy("tconst").agg(F.count("*").alias("deg")).select(F.col("tconst").alias("node"), "deg")
-    people = edges.groupBy("nconst").agg(F.count("*").alias("deg")).select(F.col("nconst").alias("node"), "deg")
-    nodes = titles.unionByName(people).checkpoint(eager=True)
-    n = nodes.count()
-    base = (1.0 - damping) / n
-    ranks = nodes.select("node", "deg", F.lit(1.0 / n).alias("rank"))
-    links = edges.select(F.col("tconst").alias("a"), F.col("nconst").alias("b"))
-    links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        share = ranks.select(F.col("node").alias("a"), (F.col("rank") / F.col("deg")).alias("_share"))
-        incoming = links.join(share, "a").groupBy("b").agg(F.sum("_share").alias("_in"))
-        updated = ranks.join(incoming.withColumnRenamed("b", "node"), "node", "left").select(
-            "node",
-            "deg",
-            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"),
+    titles = edges.groupBy("tconst").agg(F.count("*").alias("deg")).checkpoint(eager=True)
+    people = edges.groupBy("nconst").agg(F.count("*").alias("deg")).checkpoint(eager=True)
+    n = titles.count() + people.count()
+    base = F.lit((1.0 - damping) / n)
+
+    def half_step(ranks: DataFrame, src: str, dst: str, dst_nodes: DataFrame) -> DataFrame:
+        share = ranks.select(src, (F.col("rank") / F.col("deg")).alias("_share"))
+        incoming = edges.join(share, src).groupBy(dst).agg(F.sum("_share").alias("_in"))
+        return dst_nodes.join(incoming, dst, "left").select(
+            dst, "deg", (base + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
         )
-        if round_no % check_every == 0:
-            updated = updated.checkpoint(eager=True)
-            change = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-            ranks = updated.drop("_old")
+
+    person_ranks = people.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    checked = person_ranks
+    for sweep in range(1, max_sweeps + 1):
+        title_ranks = half_step(person_ranks, "nconst", "tconst", titles)
+        person_ranks = half_step(title_ranks, "tconst", "nconst", people)
+        if sweep % check_every == 0:
+            person_ranks = person_ranks.checkpoint(eager=True)
+            change = (
+                person_ranks.join(checked.select("nconst", F.col("rank").alias("_old")), "nconst")
+                .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")))
+                .first()[0]
+            )
+            checked = person_ranks
             if change is not None and change < tolerance:
                 break
-        else:
-            ranks = updated.drop("_old")
-    return ranks.select("node", "rank")
+    title_ranks = half_step(person_ranks, "nconst", "tconst", titles)
+    return title_ranks.select(F.col("tconst").alias("node"), "rank").unionByName(
+        person_ranks.select(F.col("nconst").alias("node"), "rank")
+    )

@@ -43,7 +43,7 @@ def credit_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Stationary link-following score of every title and person in the credit network."""
-    ranks = bipartite_pagerank(_edges(spark, folder), tolerance=1e-6)
+    ranks = bipartite_pagerank(_edges(spark, folder))
     kind = F.when(F.col("node").startswith("tt"), F.lit("title")).otherwise(F.lit("person"))
     return ranks.select("node", kind.alias("kind"), "rank")
 
