@@ -18,8 +18,9 @@ so estimates are exact and only recall is traded for speed.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,22 +50,61 @@ def _with_overlap(candidates: DataFrame, sets: DataFrame, item: str) -> DataFram
     )
 
 
+def band_bounds(threshold: float, limit: int = 1 << 31, max_bands: int = 256) -> list[int]:
+    """Integer lower bounds of the size bands: each is ceil(previous / threshold).
+
+    Computed with exact fractions, so for sizes a <= b with a >= threshold * b,
+    b is below the bound two bands above a's: the two lie in the same or
+    adjacent bands. The last band takes every larger size, which keeps that
+    property while bounding the list for thresholds near one.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be in (0, 1], got {threshold}")
+    t = Fraction(threshold)
+    bounds = [1]
+    while bounds[-1] < limit and len(bounds) < max_bands:
+        bounds.append(max(bounds[-1] + 1, math.ceil(Fraction(bounds[-1]) / t)))
+    return bounds
+
+
+def size_band(size: Column, threshold: float) -> Column:
+    """The band of a set size: how many band bounds above the first it reaches."""
+    bounds = F.array(*[F.lit(b) for b in band_bounds(threshold)])
+    return (F.size(F.filter(bounds, lambda b: b <= size)) - 1).cast("int")
+
+
 def jaccard_pairs(sets: DataFrame, item: str, threshold: float) -> DataFrame:
-    """Every unordered pair (a < b) with Jaccard similarity >= ``threshold``, exactly."""
+    """Every unordered pair (a < b) with Jaccard similarity >= ``threshold``, exactly.
+
+    Prefix entries are joined on (member, size band), each side offered to
+    its own band and the band below, so a large set never meets the many
+    small sets that share one of its members: their sizes alone rule the
+    pair out, and the pair is never produced.
+    """
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)).cast("int") + 1
     prefixes = sets.select(
-        F.col(item).alias("_item"), "size", F.explode(F.slice("members", 1, prefix_len)).alias("_token")
+        F.col(item).alias("_item"),
+        "size",
+        size_band(F.col("size"), threshold).alias("_band"),
+        F.explode(F.slice("members", 1, prefix_len)).alias("_token"),
+    )
+    left = prefixes.select(F.col("_item").alias("a"), F.col("size").alias("_sa"), "_token", "_band")
+    # _below marks the copy offered to the band below: that pair crosses
+    # bands and is met once; a same-band pair is met twice, kept as a < b.
+    right = prefixes.select(
+        F.col("_item").alias("b"),
+        F.col("size").alias("_sb"),
+        "_token",
+        F.posexplode(F.array(F.col("_band"), F.col("_band") - 1)).alias("_below", "_band"),
     )
-    left = prefixes.select(F.col("_item").alias("a"), F.col("size").alias("_sa"), "_token")
-    right = prefixes.select(F.col("_item").alias("b"), F.col("size").alias("_sb"), "_token")
     # Length filter: J(a, b) <= min/max of the sizes.
     candidates = (
-        left.join(right, "_token")
+        left.join(right, ["_token", "_band"])
         .where(
-            (F.col("a") < F.col("b"))
+            ((F.col("_below") == 1) | (F.col("a") < F.col("b")))
             & (F.least("_sa", "_sb") >= F.lit(threshold) * F.greatest("_sa", "_sb"))
         )
-        .select("a", "b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
     return _with_overlap(candidates, sets, item).where(F.col("similarity") >= threshold)

@@ -119,3 +119,49 @@ def test_similar_titles_approx(spark, folder):
         assert k[0] < k[1]
         assert exact.get(k, 0.0) >= 0.3
         assert abs(v - exact[k]) <= 0.1
+
+
+def test_band_bounds_keep_similar_sizes_adjacent():
+    from marquee.operators.similarity import band_bounds
+
+    for threshold in (0.3, 0.5, 0.7, 0.9, 1.0):
+        bounds = band_bounds(threshold)
+
+        def band(size):
+            return sum(1 for b in bounds if b <= size) - 1
+
+        for a in range(1, 400):
+            for b in range(a, int(a / threshold) + 1):
+                if a >= threshold * b:
+                    assert band(b) - band(a) in (0, 1), (threshold, a, b)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
+def test_jaccard_pairs_match_all_pairs(spark, threshold):
+    from itertools import combinations
+
+    from marquee.operators.similarity import jaccard_pairs, member_sets
+
+    rng = np.random.default_rng(7)
+    rows = []
+    # Sets of many sizes over a small member pool, with exact repeats and one
+    # member shared by nearly all sets, so bands, edges and ties all occur.
+    for i in range(120):
+        size = int(rng.choice([1, 2, 3, 4, 5, 7, 9, 14, 20, 31]))
+        members = {f"m{int(x)}" for x in rng.integers(0, 40, size)} | {"hot"}
+        rows += [(f"s{i:03d}", m) for m in members]
+    rows += [("s900", m) for m in ("m1", "m2", "hot")] + [("s901", m) for m in ("m1", "m2", "hot")]
+    pairs = spark.createDataFrame(rows, "item string, member string")
+    sets = member_sets(pairs, "item", "member", 1)
+    got = {(r["a"], r["b"]): r["similarity"] for r in jaccard_pairs(sets, "item", threshold).collect()}
+    by_item = defaultdict(set)
+    for item, member in rows:
+        by_item[item].add(member)
+    want = {}
+    for a, b in combinations(sorted(by_item), 2):
+        j = len(by_item[a] & by_item[b]) / len(by_item[a] | by_item[b])
+        if j >= threshold:
+            want[(a, b)] = j
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v)
