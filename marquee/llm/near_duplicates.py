@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.components import connected_components
+from marquee.llm.banding import similar_classes
 from marquee.llm.tables import sieved, stored
-from marquee.llm.text_arrays import SpanHasher, lowered, mix, owners, salted, shingles, text_blocks, unit, word_runs
+from marquee.llm.text_arrays import (
+    SpanHasher, jaccard, lowered, mix, owners, paired_blocks, salted, shingles, text_blocks, unit, word_runs,
+)
 
 SHINGLE_WORDS = 5
 BANDS = 20
@@ -79,12 +81,11 @@ def dart_minhash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, s
     return earliest.reshape(sets, size)
 
 
-def text_shingles(column: pa.Array, limit: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, row after the last, shingle hashes, their texts) for blocks of texts."""
-    for first, last, data, offsets in text_blocks(column, limit):
-        data = lowered(data)
-        starts, ends = word_runs(data, offsets)
-        yield first, last, *shingles(SpanHasher(data)(starts, ends), owners(starts, offsets), last - first, SHINGLE_WORDS)
+def text_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(shingle hash, text) for the words of a block, in lower case."""
+    data = lowered(data)
+    starts, ends = word_runs(data, offsets)
+    return shingles(SpanHasher(data)(starts, ends), owners(starts, offsets), len(offsets) - 1, SHINGLE_WORDS)
 
 
 def weighted_sets(found: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,8 +99,8 @@ def weighted_sets(found: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = [None] * len(batch)
-        for first, last, found, owner in text_shingles(batch.column(0), 1 << 20):
-            elements, of, weights = weighted_sets(found, owner)
+        for first, last, data, offsets in text_blocks(batch.column(0)):
+            elements, of, weights = weighted_sets(*text_shingles(data, offsets))
             signature = dart_minhash(elements, weights.astype(float), of, last - first, BANDS * ROWS)
             full = np.flatnonzero(np.isfinite(signature[:, 0]))
             bands = signature[full].view(np.uint64).reshape(len(full), BANDS, ROWS)
@@ -115,18 +116,12 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """(a, b, similarity): Jaccard similarity of the two texts' distinct shingles."""
     for batch in batches:
         out = np.zeros(len(batch))
-        for first, last, found, owner in text_shingles(batch.column(2), 1 << 20):
-            a, of_a, _ = weighted_sets(found, owner)
-            (_, _, found, owner), = text_shingles(batch.column(3).slice(first, last - first), 1 << 62)
-            b, of_b, _ = weighted_sets(found, owner)
-            tagged = [mix(x + salted(of.astype(np.uint64), 5)) for x, of in ((a, of_a), (b, of_b))]
-            common = np.bincount(of_a[np.isin(*tagged)], minlength=last - first)
-            sizes = np.bincount(of_a, minlength=last - first) + np.bincount(of_b, minlength=last - first)
-            out[first:last] = common / np.maximum(sizes - common, 1)
+        for first, last, a, b in paired_blocks(batch.column(2), batch.column(3)):
+            out[first:last] = jaccard(*text_shingles(*a), *text_shingles(*b), last - first)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out)], names=["a", "b", "similarity"])
 
 
-def compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def text_similarities(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """(a, b, similarity) for each pair of nodes, from their whole texts."""
     wanted = stored(
         pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key", "digest"), "node"),
@@ -137,7 +132,7 @@ def compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(_similarities, "a long, b long, similarity double"), "similarities")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(_similarities, "a long, b long, similarity double")
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -149,11 +144,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     is the row's ``monotonically_increasing_id``. Equal texts are one node from the start. Null and
     empty texts are in a class of their own each, even if keys repeat.
 
-    In every band bucket all texts are compared with one hub, the text that shares most buckets;
-    that links a large group of copies without its pairs. Texts left outside the hub's class are
-    then compared with those members of their buckets from which their distances to the hub do not
-    already part them, so no link between texts that share a bucket is lost. Texts with a
-    similarity of 0.8 share one with a probability of 0.9996.
+    Texts with a similarity of 0.8 share one of the bands, and so are compared, with a probability
+    of 0.9996; ``similar_classes`` tells which pairs are compared.
     """
     digest = F.when(F.length(text) > 0, F.md5(F.col(text)))
     source = docs.select(F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), digest.alias("digest"))
@@ -165,37 +157,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         ),
         "distinct-texts",
     )
-    buckets = nodes.select("node", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(shared, "band"), "band-members")
-    company = members.groupBy("node").agg(F.sum("n").alias("company"))
-    hubs = members.join(company, "node").groupBy("band").agg(F.max(F.struct("company", (-F.col("node")).alias("hub"))).alias("h"))
-    hubs = hubs.select("band", (-F.col("h.hub")).alias("hub"))
-    members = stored(members.join(hubs, "band").select("band", "node", "hub"), "band-hubs")
     texts = source.select("key", "digest", "text")
-    to_hub = compared(members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, texts)
-    links = to_hub.where(F.col("similarity") >= threshold)
-    classes = stored(connected_components(links), "classes")
-
-    root = lambda column: classes.select(F.col("node").alias(column), F.col("root").alias(f"{column}_root"))
-    near = to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"), (1 - F.col("similarity")).alias("distance"))
-    placed = stored(
-        members.join(root("node"), "node", "left").join(root("hub"), "hub", "left").join(near, ["node", "hub"], "left").select(
-            "band", "node", F.coalesce("node_root", "node").alias("root"), F.coalesce("hub_root", "hub").alias("hub_root"),
-            F.coalesce("distance", F.lit(0.0)).alias("distance"),
-        ),
-        "band-classes",
-    )
-    apart = placed.where("root != hub_root").select("band", F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("distance").alias("a_distance"))
-    others = placed.where("distance > 0").select("band", F.col("node").alias("b"), "root", "hub_root", "distance")
-    rest = apart.join(others, "band").where(
-        (F.col("a_root") != F.col("root")) & (F.abs(F.col("a_distance") - F.col("distance")) <= 1 - threshold + 1e-9)
-        & ((F.col("root") == F.col("hub_root")) | (F.col("a") < F.col("b")))
-    )
-    rest = stored(rest.select("a", "b").distinct(), "left-pairs")
-    if not rest.isEmpty():
-        more = compared(rest, nodes, texts).where(F.col("similarity") >= threshold)
-        classes = stored(connected_components(links.select("a", "b").unionByName(more.select("a", "b"))), "classes")
+    classes = similar_classes(nodes, lambda pairs: text_similarities(pairs, nodes, texts), threshold)
     labelled = nodes.select("digest", "node", "key").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.groupBy("root").agg(F.min("key").alias("class_id"))
     labelled = stored(labelled.join(least, "root").select("digest", "root", "class_id"), "labelled-texts")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language, mixing, near_duplicates, quality, secrets, toxicity, urls
+from marquee.llm import language, lines, mixing, near_duplicates, neighbours, packing, quality, secrets, toxicity, urls
 from marquee.sources.tables import read_table
 
 
@@ -97,3 +99,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-equal documents that each document belongs to, and which one of it to keep."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "first")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents cut and packed into sequences of 2048 tokens; TOKENIZER_DIR names the vocabulary's folder."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document, or it, has already in similar form."""
+    return lines.drop_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "n_dropped", "text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one, by cosine."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 
 _ODD = 0x9E3779B97F4A7C15
 _BASE = 0x100000001B3
@@ -151,3 +151,21 @@ def lowered(data: np.ndarray) -> np.ndarray:
     accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
     out[accented] += 0x20
     return out
+
+
+def paired_blocks(a: pa.Array, b: pa.Array) -> Iterator[tuple[int, int, tuple, tuple]]:
+    """(first row, row after the last, (bytes, offsets) of ``a``, the same of ``b``) for equal rows."""
+    for first, last, *left in text_blocks(a):
+        (_, _, *right), = text_blocks(b.slice(first, last - first), 1 << 62)
+        yield first, last, left, right
+
+
+def jaccard(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray, sets: int) -> np.ndarray:
+    """Jaccard similarity of the distinct elements of ``sets`` pairs of sets; two empty sets give 0."""
+    tagged, sizes = [], []
+    for found, owner in ((a, of_a), (b, of_b)):
+        keys, first = np.unique(mix(found + salted(owner.astype(np.uint64), 5)), return_index=True)
+        tagged.append((keys, owner[first]))
+        sizes.append(np.bincount(owner[first], minlength=sets))
+    common = np.bincount(tagged[0][1][np.isin(tagged[0][0], tagged[1][0])], minlength=sets)
+    return common / np.maximum(sizes[0] + sizes[1] - common, 1)
