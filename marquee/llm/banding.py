@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,54 +11,66 @@ from pyspark.sql import functions as F
 from marquee.llm.components import connected_components
 from marquee.llm.tables import sieved, stored
 
+# What a comparison returns for each pair.
+COMPARED = "a long, b long, similarity double, keys array<long>"
+# Nodes in a bucket of a later round that are compared pair by pair.
+FEW = 16
+
+
+def pairs_within(members: DataFrame) -> DataFrame:
+    """All pairs (a, b) of small buckets in which one node at least is apart."""
+    own = members.groupBy("band").agg(F.collect_list(F.struct("node", "apart")).alias("own"))
+    both = own.select(F.explode("own").alias("x"), "own").select("x", F.explode("own").alias("y"))
+    both = both.where("x.node < y.node and (x.apart or y.apart)")
+    return both.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.lit(False).alias("open"))
+
+
+def pairs_with_hub(members: DataFrame) -> DataFrame:
+    """Each node of a bucket with the bucket's hub as ``b``."""
+    company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    hubs = members.join(company, "node").groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("hub"))
+    met = members.join(hubs, "band").where("node != hub")
+    return met.select(F.col("node").alias("a"), F.col("hub").alias("b"), F.lit(True).alias("open"))
+
 
 def similar_classes(items: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """(node, root) for items that are linked to another one; the root is the least node of the class.
 
-    ``items`` is a stored table of (node, bands), one row per node; ``compare`` turns pairs (a, b)
-    into (a, b, similarity), a Jaccard similarity. Nodes that agree on a band are in one bucket.
+    ``items`` is a stored table of (node, bands), one row per node. ``compare`` turns pairs (a, b)
+    into (a, b, similarity, keys), where ``keys`` stand for how ``a`` differs from ``b``. Nodes
+    that agree on a band are in one bucket.
 
     In every bucket all nodes are compared with one hub, the node that shares its buckets with
-    most others; that links a large group of copies without its pairs. Nodes left outside the
-    hub's class are then compared with the members of their bucket, except those that their
-    distances to the hub already rule out (Jaccard distances obey the triangle inequality). No
-    link between nodes that share a bucket is lost.
+    most others; that links a large group of copies without its pairs. If a node is not similar to
+    the hub, a node that it is similar to differs from the hub in mostly the same way. So the
+    nodes of a hub that share a difference key, one of them at least not linked to the hub, are the
+    buckets of the next round. There, buckets of up to ``FEW`` nodes are compared pair by pair,
+    which settles them, and larger ones get a hub again. Each round's buckets lack the hub before,
+    so the rounds end by themselves, and copies that differ from the hub in ways of their own are
+    never paired with each other.
     """
-    buckets = items.select("node", F.explode("bands").alias("band"))
-    shared = stored(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
-    members = stored(sieved(buckets, shared, ["band"]).join(shared, "band"), "band-members")
-    company = members.groupBy("node").agg(F.sum("n").alias("company"))
-    hubs = members.join(company, "node").groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("hub"))
-    members = stored(members.join(hubs, "band").select("band", "node", "hub"), "band-hubs")
-    to_hub = compared(members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), compare)
-    links = to_hub.where(F.col("similarity") >= threshold).select("a", "b")
-    classes = stored(connected_components(links), "classes")
-
-    root = lambda column: classes.select(F.col("node").alias(column), F.col("root").alias(f"{column}_root"))
-    near = to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"), (1 - F.col("similarity")).alias("distance"))
-    placed = members.join(near, ["node", "hub"], "left").join(root("node"), "node", "left").join(root("hub"), "hub", "left")
-    placed = stored(
-        placed.select(
-            "band", "node", F.coalesce("node_root", "node").alias("root"), F.coalesce("hub_root", "hub").alias("hub_root"),
-            F.coalesce("distance", F.lit(0.0)).alias("distance"),
-        ),
-        "band-classes",
-    )
-    apart = placed.where("root != hub_root").select(
-        "band", F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("distance").alias("a_distance")
-    )
-    others = placed.where("distance > 0").select("band", F.col("node").alias("b"), "root", "hub_root", "distance")
-    rest = apart.join(others, "band").where(
-        (F.col("a_root") != F.col("root"))
-        & (F.abs(F.col("a_distance") - F.col("distance")) <= 1 - threshold + 1e-9)
-        & ((F.col("root") == F.col("hub_root")) | (F.col("a") < F.col("b")))
-    )
-    rest = stored(rest.select("a", "b").distinct(), "left-pairs")
-    if rest.isEmpty():
-        return classes
-    more = compared(rest, compare).where(F.col("similarity") >= threshold).select("a", "b")
-    return stored(connected_components(links.unionByName(more)), "classes")
-
-
-def compared(pairs: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return stored(compare(stored(pairs, "candidate-pairs")), "similarities")
+    buckets = items.select(F.explode("bands").alias("band"), "node", F.lit(True).alias("apart"))
+    links = []
+    while True:
+        shared = stored(
+            buckets.groupBy("band").agg(
+                F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"), F.max("apart").alias("apart")
+            ).where("n > 1 and apart"),
+            "shared-bands",
+        )
+        if shared.isEmpty():
+            break
+        large = shared.where("n > 2").select("band", "n")
+        members = stored(sieved(buckets, large, ["band"], 1 << 22).join(large, "band"), "band-members")
+        few = FEW if links else 2
+        pairs = shared.where("n = 2").select("a", "b", F.lit(False).alias("open"))
+        pairs = pairs.unionByName(pairs_within(members.where(F.col("n") <= few))).unionByName(pairs_with_hub(members.where(F.col("n") > few)))
+        pairs = stored(pairs.groupBy("a", "b").agg(F.max("open").alias("open")), "candidate-pairs")
+        found = stored(compare(pairs.select("a", "b")), "compared-pairs")
+        links.append(found.where(F.col("similarity") >= threshold).select("a", "b"))
+        buckets = found.join(pairs.where("open"), ["a", "b"], "left_semi").select(F.explode("keys").alias("key"), "a", "b", "similarity").select(
+            F.xxhash64("b", "key").alias("band"), F.col("a").alias("node"), (F.col("similarity") < threshold).alias("apart")
+        )
+    if not links:
+        return items.sparkSession.createDataFrame([], "node long, root long")
+    return stored(connected_components(reduce(DataFrame.unionByName, links)), "classes")

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.banding import similar_classes
+from marquee.llm.banding import COMPARED, similar_classes
 from marquee.llm.tables import bind, sieved, stored
-from marquee.llm.text_arrays import SpanHasher, is_space, jaccard, lowered, mix, paired_blocks, runs, salted, text_blocks
+from marquee.llm.text_arrays import SpanHasher, compare_sets, is_space, lowered, mix, paired_blocks, runs, salted, text_blocks
 
 # Characters of a shingle, in bytes: eight make one 64-bit number.
 SHINGLE_BYTES = 8
@@ -96,13 +96,13 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _line_similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b, similarity): Jaccard similarity of the two lines' distinct shingles."""
+    """(a, b, similarity, difference keys) of the two lines' distinct shingles."""
     for batch in batches:
-        out = np.zeros(len(batch))
         for first, last, a, b in paired_blocks(batch.column(2), batch.column(3)):
             sets = [character_shingles(lowered(data), offsets[:-1], offsets[1:]) for data, offsets in (a, b)]
-            out[first:last] = jaccard(*sets[0], *sets[1], last - first)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out)], names=["a", "b", "similarity"])
+            similarity, keys = compare_sets(*sets[0], *sets[1], last - first)
+            pair = [batch.column(i).slice(first, last - first) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*pair, pa.array(similarity), keys], names=["a", "b", "similarity", "keys"])
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -129,7 +129,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
         )
-        return both.select("a", "b", "text_a", "text_b").mapInArrow(_line_similarities, "a long, b long, similarity double")
+        return both.select("a", "b", "text_a", "text_b").mapInArrow(_line_similarities, COMPARED)
 
     classes = similar_classes(nodes.select("node", "bands"), similarities, threshold)
     kept = nodes.select("node", "place").join(classes, "node", "left").groupBy(F.coalesce("root", "node").alias("root")).agg(

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.banding import similar_classes
+from marquee.llm.banding import COMPARED, similar_classes
 from marquee.llm.tables import sieved, stored
 from marquee.llm.text_arrays import (
-    SpanHasher, jaccard, lowered, mix, owners, paired_blocks, salted, shingles, text_blocks, unit, word_runs,
+    SpanHasher, compare_sets, lowered, mix, owners, paired_blocks, salted, shingles, text_blocks, unit, word_runs,
 )
 
 SHINGLE_WORDS = 5
@@ -113,16 +113,16 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b, similarity): Jaccard similarity of the two texts' distinct shingles."""
+    """(a, b, similarity, difference keys) of the two texts' distinct shingles."""
     for batch in batches:
-        out = np.zeros(len(batch))
         for first, last, a, b in paired_blocks(batch.column(2), batch.column(3)):
-            out[first:last] = jaccard(*text_shingles(*a), *text_shingles(*b), last - first)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out)], names=["a", "b", "similarity"])
+            similarity, keys = compare_sets(*text_shingles(*a), *text_shingles(*b), last - first)
+            pair = [batch.column(i).slice(first, last - first) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*pair, pa.array(similarity), keys], names=["a", "b", "similarity", "keys"])
 
 
 def text_similarities(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(a, b, similarity) for each pair of nodes, from their whole texts."""
+    """The pairs of nodes compared by their whole texts, as ``similar_classes`` needs it."""
     wanted = stored(
         pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key", "digest"), "node"),
         "compared-nodes",
@@ -132,7 +132,7 @@ def text_similarities(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> Da
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_similarities, "a long, b long, similarity double")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(_similarities, COMPARED)
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:

@@ -160,12 +160,36 @@ def paired_blocks(a: pa.Array, b: pa.Array) -> Iterator[tuple[int, int, tuple, t
         yield first, last, left, right
 
 
-def jaccard(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray, sets: int) -> np.ndarray:
-    """Jaccard similarity of the distinct elements of ``sets`` pairs of sets; two empty sets give 0."""
-    tagged, sizes = [], []
-    for found, owner in ((a, of_a), (b, of_b)):
-        keys, first = np.unique(mix(found + salted(owner.astype(np.uint64), 5)), return_index=True)
-        tagged.append((keys, owner[first]))
-        sizes.append(np.bincount(owner[first], minlength=sets))
-    common = np.bincount(tagged[0][1][np.isin(tagged[0][0], tagged[1][0])], minlength=sets)
-    return common / np.maximum(sizes[0] + sizes[1] - common, 1)
+DIFFERENCE_KEYS = 12
+
+
+def compare_sets(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray, sets: int) -> tuple[np.ndarray, pa.ListArray]:
+    """(Jaccard similarity, difference keys) of ``sets`` pairs of sets given as (element, pair) arrays.
+
+    Two empty sets have similarity 0. The keys are MinHash values of what ``a`` has beyond ``b``,
+    or of what it lacks if that is much more; sets that differ from ``b`` in the same way share keys.
+    """
+    tagged, elements, owner = [], [], []
+    for found, of in ((a, of_a), (b, of_b)):
+        keys, first = np.unique(mix(found + salted(of.astype(np.uint64), 5)), return_index=True)
+        tagged.append(keys)
+        elements.append(found[first])
+        owner.append(of[first])
+    shared = np.isin(tagged[0], tagged[1])
+    count = lambda of: np.bincount(of, minlength=sets)
+    common, more = count(owner[0][shared]), count(owner[0][~shared])
+    less = count(owner[1]) - common
+    beyond = 2 * more >= less
+    missing = ~np.isin(tagged[1], tagged[0])
+    own, lacked = ~shared & beyond[owner[0]], missing & ~beyond[owner[1]]
+    of = np.concatenate([owner[0][own], owner[1][lacked]])
+    order = np.argsort(of, kind="stable")
+    different = np.concatenate([elements[0][own], elements[1][lacked]])[order]
+    some, starts = np.unique(of[order], return_index=True)
+    keys = np.zeros((len(some), DIFFERENCE_KEYS), np.uint64)
+    for k in range(DIFFERENCE_KEYS if len(some) else 0):
+        keys[:, k] = salted(np.minimum.reduceat(salted(different, 20 + k), starts), k)
+    sizes = np.zeros(sets, np.int32)
+    sizes[some] = DIFFERENCE_KEYS
+    listed = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), keys.reshape(-1).view(np.int64))
+    return common / np.maximum(common + more + less, 1), listed
