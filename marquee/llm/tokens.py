@@ -40,7 +40,8 @@ class PieceEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {token["content"] for token in spec.get("added_tokens", [])}
+        special = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
+        self._special = {content.encode(): i for content, i in special.items()}
         vocabulary, value = spec["model"]["vocab"], _byte_values()
         merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
         if merged != sorted(merged):
@@ -53,17 +54,19 @@ class PieceEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, ids per piece, end byte of each piece) of a block; no piece crosses a text's end."""
-        starts = piece_starts(data, offsets)
-        ends = np.append(starts[1:], len(data))
+        raw = data.tobytes()
+        starts = self._around_special(raw, piece_starts(data, offsets), offsets)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
         hashes = SpanHasher(data)(starts, ends)
         slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         missing = np.flatnonzero(self._keys[slots] != hashes)
         fresh: dict[int, list[int]] = {}
         if len(missing):
-            raw = data.tobytes()
             for i, key in zip(missing.tolist(), hashes[missing].tolist()):
                 if key not in fresh:
-                    fresh[key] = self._encoding.encode_ordinary(raw[starts[i]: ends[i]].decode("utf-8", "replace"))
+                    piece = raw[starts[i]: ends[i]]
+                    own = self._special.get(piece)
+                    fresh[key] = self._encoding.encode_ordinary(piece.decode("utf-8", "replace")) if own is None else [own]
         sizes = self._sizes[slots].astype(np.int64)
         if fresh:
             sizes[missing] = [len(fresh[key]) for key in hashes[missing].tolist()]
@@ -83,6 +86,17 @@ class PieceEncoder:
                 self._ids[slot, : len(own)] = own
         return ids, sizes, ends
 
+    def _around_special(self, raw: bytes, starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """``starts`` changed so that every special token written in a text is a piece of its own."""
+        for token in self._special:
+            at = raw.find(token)
+            while at >= 0:
+                end = at + len(token)
+                if not ((offsets > at) & (offsets < end)).any():
+                    starts = np.union1d(starts[(starts <= at) | (starts >= end)], [at, end] if end < len(raw) else [at])
+                at = raw.find(token, end)
+        return starts
+
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Bytes where the splitting pattern always cuts, the starts of the texts among them.

@@ -118,7 +118,7 @@ def judge_urls(
 
     The rules' verdicts are the labels of the models; a fifth of the labelled URLs, chosen by
     hash, is left out of the models and sets the threshold, below which ``false_blocks`` of the
-    accepted ones fall. Without labels of both kinds all unlisted URLs are allowed. Null URLs count
+    accepted ones fall. A URL that is likelier among the accepted ones is never blocked. Without labels of both kinds all unlisted URLs are allowed. Null URLs count
     as empty.
     """
     host, path = host_and_path(F.col(url))
@@ -133,7 +133,7 @@ def judge_urls(
         F.percentile_approx(F.when(F.col("apart") & F.col("accepted"), F.col("score")), false_blocks, 10_000),
         F.count_if(~F.col("accepted")),
     ).first()
-    judged = F.lit("allow") if threshold is None or not blocked else F.when(F.col("score") < threshold, "block").otherwise("allow")
+    judged = F.lit("allow") if threshold is None or not blocked else F.when(F.col("score") < min(threshold, 0.0), "block").otherwise("allow")
     return scored.select(
         F.col("key").alias(key), "host", "path", F.col("listed.rule").alias("rule"),
         F.coalesce("listed.verdict", judged).alias("verdict"), "score",
