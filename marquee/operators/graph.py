@@ -33,7 +33,7 @@ def bipartite_edges(credits: DataFrame, left: str = "tconst", right: str = "ncon
     return credits.select(left, right).distinct().checkpoint(eager=True)
 
 
-def hop_distances(edges: DataFrame, start: str, max_rounds: int = 1000) -> DataFrame:
+def hop_distances(edges: DataFrame, start: str) -> DataFrame:
     """(nconst, degree): least number of shared-title links from ``start``.
 
     Breadth-first search in two half-steps per round: frontier people to
@@ -48,7 +48,7 @@ def hop_distances(edges: DataFrame, start: str, max_rounds: int = 1000) -> DataF
     frontier = reached.select("nconst")
     seen_titles = spark.createDataFrame([], "tconst string")
     degree = 0
-    while degree < max_rounds:
+    while True:
         degree += 1
         titles = (
             edges.join(frontier, "nconst", "left_semi")
@@ -70,7 +70,7 @@ def hop_distances(edges: DataFrame, start: str, max_rounds: int = 1000) -> DataF
     return reached.select("nconst", F.col("degree").cast("int"))
 
 
-def min_label_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def min_label_components(edges: DataFrame) -> DataFrame:
     """(nconst, component): the smallest person key reachable through shared titles.
 
     Labels flow person -> title -> person, each side keeping the minimum it
@@ -79,7 +79,7 @@ def min_label_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """
     labels = edges.select("nconst").distinct().withColumn("component", F.col("nconst"))
     labels = labels.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    while True:
         title_labels = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("component").alias("component"))
         offered = edges.join(title_labels, "tconst").groupBy("nconst").agg(F.min("component").alias("offered"))
         updated = labels.join(offered, "nconst", "left").select(
@@ -109,7 +109,8 @@ def bipartite_pagerank(
     is read once per sweep, so the plan stays a straight chain; the people's
     ranks are checkpointed every ``check_every`` sweeps, where the largest
     relative change is measured.  The loop stops below ``tolerance``, which
-    leaves an error of a few times ``tolerance``.
+    leaves an error of a few times ``tolerance``.  If ``max_sweeps`` do not
+    get there, a RuntimeError is raised.
     """
     titles = edges.groupBy("tconst").agg(F.count("*").alias("deg")).checkpoint(eager=True)
     people = edges.groupBy("nconst").agg(F.count("*").alias("deg")).checkpoint(eager=True)
@@ -136,8 +137,10 @@ def bipartite_pagerank(
                 .first()[0]
             )
             checked = person_ranks
-            if change is not None and change < tolerance:
+            if change is None or change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tolerance} after {max_sweeps} sweeps")
     title_ranks = half_step(person_ranks, "nconst", "tconst", titles)
     return title_ranks.select(F.col("tconst").alias("node"), "rank").unionByName(
         person_ranks.select(F.col("nconst").alias("node"), "rank")

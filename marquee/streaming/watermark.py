@@ -1,6 +1,7 @@
 """Per-day feed line counts that are final once a day closes.
 
-The event time of a line is the start of its feed day.  The watermark trails
+The event time of a line is the start of its feed day in UTC, whatever the
+session's time zone.  The watermark trails
 the latest feed day seen by a lateness limit; a day's counts are emitted,
 once, when the watermark passes the day's end, and lines of a day that
 arrive after that are dropped instead of changing a published count.
@@ -18,7 +19,7 @@ from marquee.sources.feed import RAW_FEED_SCHEMA, parse_feed_lines
 
 def feed_line_counts(raw_stream: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Streaming counts per feed day: data lines, valid lines and bad lines."""
-    parsed = parse_feed_lines(raw_stream).withColumn("event_time", F.to_timestamp(F.col("feed_day")))
+    parsed = parse_feed_lines(raw_stream).withColumn("event_time", F.timestamp_seconds(F.unix_date("feed_day") * F.lit(86400).cast("long")))
     lines = parsed.withWatermark("event_time", lateness).dropDuplicates(["file_name", "line_no", "event_time"])
     counts = lines.groupBy(F.window("event_time", "1 day").alias("day")).agg(
         F.count("*").alias("lines"),
@@ -26,7 +27,7 @@ def feed_line_counts(raw_stream: DataFrame, lateness: str = "2 days") -> DataFra
         F.count_if(F.col("error").isNotNull()).alias("bad_lines"),
     )
     return counts.select(
-        F.to_date(F.col("day.start")).alias("feed_day"), "lines", "valid_lines", "bad_lines"
+        F.date_from_unix_date((F.unix_seconds("day.start") / 86400).cast("int")).alias("feed_day"), "lines", "valid_lines", "bad_lines"
     )
 
 
@@ -42,7 +43,8 @@ def run_feed_counts(
     The file sink appends each closed day once; its metadata log and the
     checkpoint make a restart continue without repeating a day.
     """
-    reader = spark.readStream.schema(RAW_FEED_SCHEMA)
+    # Files count as new whatever their date.
+    reader = spark.readStream.schema(RAW_FEED_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     root = out.rstrip("/")
