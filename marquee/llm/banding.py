@@ -13,8 +13,9 @@ from marquee.llm.tables import sieved, stored
 
 # What a comparison returns for each pair.
 COMPARED = "a long, b long, similarity double, keys array<long>"
-# Nodes in a bucket of a later round that are compared pair by pair.
+# Nodes in a bucket that are compared pair by pair: in the second round, and at most in any.
 FEW = 16
+MOST = 256
 
 
 def pairs_within(members: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def similar_classes(items: DataFrame, compare: Callable[[DataFrame], DataFrame],
     buckets of the next round. There, buckets of up to ``FEW`` nodes are compared pair by pair,
     which settles them, and larger ones get a hub again. Each round's buckets lack the hub before,
     so the rounds end by themselves, and copies that differ from the hub in ways of their own are
-    never paired with each other.
+    never paired with each other. A bucket that hardly shrinks would meet all its nodes as hubs,
+    one a round, which compares the same pairs; so the limit doubles each round, up to ``MOST``.
     """
     buckets = items.select(F.explode("bands").alias("band"), "node", F.lit(True).alias("apart"))
     links = []
@@ -62,7 +64,7 @@ def similar_classes(items: DataFrame, compare: Callable[[DataFrame], DataFrame],
             break
         large = shared.where("n > 2").select("band", "n")
         members = stored(sieved(buckets, large, ["band"], 1 << 22).join(large, "band"), "band-members")
-        few = FEW if links else 2
+        few = min(FEW << len(links) - 1, MOST) if links else 2
         pairs = shared.where("n = 2").select("a", "b", F.lit(False).alias("open"))
         pairs = pairs.unionByName(pairs_within(members.where(F.col("n") <= few))).unionByName(pairs_with_hub(members.where(F.col("n") > few)))
         pairs = stored(pairs.groupBy("a", "b").agg(F.max("open").alias("open")), "candidate-pairs")
