@@ -1,11 +1,11 @@
 """Near-duplicate documents by DartMinHash.
 
-A document is a weighted set: its five-word shingles, each weighing as much as it occurs. Darts
-are thrown over every element's region, as wide as the weight, at random ranks that depend only on
-the element. The earliest dart of each coordinate is the signature, so two documents agree on a
-coordinate with a probability equal to their weighted Jaccard similarity, and the number of darts
-per document hardly depends on its length. Documents that agree on a band of coordinates are then
-compared exactly.
+A document is the set of its distinct five-word shingles. Each weighs 1 however often it occurs, so
+that signatures estimate the very similarity by which documents are compared afterwards. Darts are
+thrown over every element's region at random ranks that depend only on the element. The earliest
+dart of each coordinate is the signature, so two documents agree on a coordinate with a probability
+equal to their Jaccard similarity, and the number of darts per document hardly depends on its
+length. Documents that agree on a band of coordinates are then compared exactly.
 """
 
 from __future__ import annotations
@@ -88,20 +88,20 @@ def text_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return shingles(SpanHasher(data)(starts, ends), owners(starts, offsets), len(offsets) - 1, SHINGLE_WORDS)
 
 
-def weighted_sets(found: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (element, owner) pairs with their numbers of occurrences."""
+def distinct_sets(found: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (element, owner) pairs."""
     order = np.lexsort((found, owner))
     found, owner = found[order], owner[order]
     new = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])) if len(found) else np.zeros(0, int)
-    return found[new], owner[new], np.diff(np.append(new, len(found)))
+    return found[new], owner[new]
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = [None] * len(batch)
         for first, last, data, offsets in text_blocks(batch.column(0)):
-            elements, of, weights = weighted_sets(*text_shingles(data, offsets))
-            signature = dart_minhash(elements, weights.astype(float), of, last - first, BANDS * ROWS)
+            elements, of = distinct_sets(*text_shingles(data, offsets))
+            signature = dart_minhash(elements, np.ones(len(elements)), of, last - first, BANDS * ROWS)
             full = np.flatnonzero(np.isfinite(signature[:, 0]))
             bands = signature[full].view(np.uint64).reshape(len(full), BANDS, ROWS)
             joint = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(full), BANDS)).copy()

@@ -69,6 +69,15 @@ def test_near_duplicate_classes(spark, sentence):
     assert sorted(firsts) == sorted(set(wanted.values()))
 
 
+def test_repeated_passages_do_not_part_copies(spark, sentence):
+    """A text pasted several times over has nearly the same distinct shingles as the text itself."""
+    rng = random.Random(11)
+    texts = [sentence(rng, 200) for _ in range(30)]
+    rows = [(100 * i + n, " ".join([text] * n)) for i, text in enumerate(texts) for n in (1, 2, 3)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {doc: doc // 100 * 100 + 1 for doc, _ in rows}
+
+
 def test_one_of_each_keeps_all_columns(spark, sentence):
     text = sentence(random.Random(8), 100)
     docs = spark.createDataFrame([(1, text, "a"), (2, text, "b"), (3, None, "c")], "doc_id long, text string, row string")
