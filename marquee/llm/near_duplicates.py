@@ -127,7 +127,9 @@ def text_similarities(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> Da
         pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key", "digest"), "node"),
         "compared-nodes",
     )
-    texts = sieved(docs, wanted, ["key", "digest"]).join(wanted, ["key", "digest"]).select("node", "text").dropDuplicates(["node"])
+    found = sieved(docs, wanted, ["key", "digest"]).alias("d")
+    same = (F.col("d.digest") == F.col("w.digest")) & F.col("d.key").eqNullSafe(F.col("w.key"))
+    texts = found.join(wanted.alias("w"), same).select("node", "text").dropDuplicates(["node"])
     texts = stored(texts, "compared-texts")
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"

@@ -78,6 +78,13 @@ def test_repeated_passages_do_not_part_copies(spark, sentence):
     assert {r["doc_id"]: r["class_id"] for r in found} == {doc: doc // 100 * 100 + 1 for doc, _ in rows}
 
 
+def test_near_copies_without_a_key(spark, sentence):
+    rng = random.Random(12)
+    text = sentence(rng, 200)
+    rows = [(None, text), (None, edited(rng, text, 2)), (None, edited(rng, text, 2)), (None, sentence(rng, 200))]
+    assert near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).count() == 2
+
+
 def test_one_of_each_keeps_all_columns(spark, sentence):
     text = sentence(random.Random(8), 100)
     docs = spark.createDataFrame([(1, text, "a"), (2, text, "b"), (3, None, "c")], "doc_id long, text string, row string")
