@@ -37,22 +37,24 @@ def pairs_with_hub(members: DataFrame) -> DataFrame:
 def similar_classes(items: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """(node, root) for items that are linked to another one; the root is the least node of the class.
 
-    ``items`` is a stored table of (node, bands), one row per node. ``compare`` turns pairs (a, b)
-    into (a, b, similarity, keys), where ``keys`` stand for how ``a`` differs from ``b``. Nodes
-    that agree on a band are in one bucket.
+    ``items`` is a stored table of (node, bands), one row per node. ``compare`` turns pairs
+    (a, b, open) into (a, b, similarity, keys), where ``keys`` stand for how ``a`` differs from
+    ``b`` if the pair is open, and are empty otherwise. Nodes that agree on a band are in one bucket.
 
     In every bucket all nodes are compared with one hub, the node that shares its buckets with
     most others; that links a large group of copies without its pairs. If a node is not similar to
-    the hub, a node that it is similar to differs from the hub in mostly the same way. So the
-    nodes of a hub that share a difference key, one of them at least not linked to the hub, are the
-    buckets of the next round. There, buckets of up to ``FEW`` nodes are compared pair by pair,
-    which settles them, and larger ones get a hub again. Each round's buckets lack the hub before,
-    so the rounds end by themselves, and copies that differ from the hub in ways of their own are
-    never paired with each other. A bucket that hardly shrinks would meet all its nodes as hubs,
-    one a round, which compares the same pairs; so the limit doubles each round, up to ``MOST``.
+    the hub, it shares many of the differences between the hub and any node that it is similar to,
+    and ``compare_sets`` draws the keys so that the two have one in common. So the nodes of a hub
+    that share a difference key, one of them at least not linked to the hub, are the buckets of the
+    next round. There, buckets of up to ``FEW`` nodes are compared pair by pair, which settles
+    them, and larger ones get a hub again. Each round's buckets lack the hub before, so the rounds
+    end by themselves, and copies that differ from the hub in ways of their own are never paired
+    with each other. A bucket that hardly shrinks would meet all its nodes as hubs, one a round,
+    which compares the same pairs; so the limit doubles each round, up to ``MOST``. A pair that was
+    compared in an earlier round is compared again only if its keys are needed.
     """
     buckets = items.select(F.explode("bands").alias("band"), "node", F.lit(True).alias("apart"))
-    links = []
+    links, met = [], None
     while True:
         shared = stored(
             buckets.groupBy("band").agg(
@@ -67,10 +69,13 @@ def similar_classes(items: DataFrame, compare: Callable[[DataFrame], DataFrame],
         few = min(FEW << len(links) - 1, MOST) if links else 2
         pairs = shared.where("n = 2").select("a", "b", F.lit(False).alias("open"))
         pairs = pairs.unionByName(pairs_within(members.where(F.col("n") <= few))).unionByName(pairs_with_hub(members.where(F.col("n") > few)))
-        pairs = stored(pairs.groupBy("a", "b").agg(F.max("open").alias("open")), "candidate-pairs")
-        found = stored(compare(pairs.select("a", "b")), "compared-pairs")
+        pairs = pairs.groupBy("a", "b").agg(F.max("open").alias("open"))
+        pairs = stored(pairs.join(met, ["a", "b", "open"], "left_anti") if links else pairs, "candidate-pairs")
+        found = stored(compare(pairs), "compared-pairs")
+        now = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(False).alias("open"))
+        met = met.unionByName(now) if links else now
         links.append(found.where(F.col("similarity") >= threshold).select("a", "b"))
-        buckets = found.join(pairs.where("open"), ["a", "b"], "left_semi").select(F.explode("keys").alias("key"), "a", "b", "similarity").select(
+        buckets = found.select(F.explode("keys").alias("key"), "a", "b", "similarity").select(
             F.xxhash64("b", "key").alias("band"), F.col("a").alias("node"), (F.col("similarity") < threshold).alias("apart")
         )
     if not links:

@@ -8,6 +8,7 @@ the first line of each component stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -95,12 +96,13 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _line_similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_similarities(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """(a, b, similarity, difference keys) of the two lines' distinct shingles."""
     for batch in batches:
-        for first, last, a, b in paired_blocks(batch.column(2), batch.column(3)):
+        for first, last, a, b in paired_blocks(batch.column(3), batch.column(4)):
+            keyed = batch.column(2).slice(first, last - first).to_numpy(zero_copy_only=False)
             sets = [character_shingles(lowered(data), offsets[:-1], offsets[1:]) for data, offsets in (a, b)]
-            similarity, keys = compare_sets(*sets[0], *sets[1], last - first)
+            similarity, keys = compare_sets(*sets[0], *sets[1], keyed, threshold)
             pair = [batch.column(i).slice(first, last - first) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([*pair, pa.array(similarity), keys], names=["a", "b", "similarity", "keys"])
 
@@ -129,7 +131,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
         )
-        return both.select("a", "b", "text_a", "text_b").mapInArrow(_line_similarities, COMPARED)
+        return both.select("a", "b", "open", "text_a", "text_b").mapInArrow(partial(_line_similarities, threshold=threshold), COMPARED)
 
     classes = similar_classes(nodes.select("node", "bands"), similarities, threshold)
     kept = nodes.select("node", "place").join(classes, "node", "left").groupBy(F.coalesce("root", "node").alias("root")).agg(

@@ -11,7 +11,7 @@ length. Documents that agree on a band of coordinates are then compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -112,16 +112,17 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(keys, pa.list_(pa.int64()))], names=[*batch.schema.names[1:], "bands"])
 
 
-def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similarities(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """(a, b, similarity, difference keys) of the two texts' distinct shingles."""
     for batch in batches:
-        for first, last, a, b in paired_blocks(batch.column(2), batch.column(3)):
-            similarity, keys = compare_sets(*text_shingles(*a), *text_shingles(*b), last - first)
+        for first, last, a, b in paired_blocks(batch.column(3), batch.column(4)):
+            keyed = batch.column(2).slice(first, last - first).to_numpy(zero_copy_only=False)
+            similarity, keys = compare_sets(*text_shingles(*a), *text_shingles(*b), keyed, threshold)
             pair = [batch.column(i).slice(first, last - first) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([*pair, pa.array(similarity), keys], names=["a", "b", "similarity", "keys"])
 
 
-def text_similarities(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def text_similarities(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs of nodes compared by their whole texts, as ``similar_classes`` needs it."""
     wanted = stored(
         pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key", "digest"), "node"),
@@ -134,7 +135,7 @@ def text_similarities(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> Da
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_similarities, COMPARED)
+    return both.select("a", "b", "open", "text_a", "text_b").mapInArrow(partial(_similarities, threshold=threshold), COMPARED)
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -160,7 +161,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         "distinct-texts",
     )
     texts = source.select("key", "digest", "text")
-    classes = similar_classes(nodes, lambda pairs: text_similarities(pairs, nodes, texts), threshold)
+    classes = similar_classes(nodes, lambda pairs: text_similarities(pairs, nodes, texts, threshold), threshold)
     labelled = nodes.select("digest", "node", "key").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.groupBy("root").agg(F.min("key").alias("class_id"))
     labelled = stored(labelled.join(least, "root").select("digest", "root", "class_id"), "labelled-texts")

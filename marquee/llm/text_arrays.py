@@ -160,14 +160,23 @@ def paired_blocks(a: pa.Array, b: pa.Array) -> Iterator[tuple[int, int, tuple, t
         yield first, last, left, right
 
 
-DIFFERENCE_KEYS = 12
+# Expected number of differences drawn of a set that is as close to the other one as it can be.
+DRAWN = 18
 
 
-def compare_sets(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray, sets: int) -> tuple[np.ndarray, pa.ListArray]:
-    """(Jaccard similarity, difference keys) of ``sets`` pairs of sets given as (element, pair) arrays.
+def compare_sets(
+    a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray, keyed: np.ndarray, threshold: float
+) -> tuple[np.ndarray, pa.ListArray]:
+    """(Jaccard similarity, difference keys) of pairs of sets given as (element, pair) arrays.
 
-    Two empty sets have similarity 0. The keys are MinHash values of what ``a`` has beyond ``b``,
-    or of what it lacks if that is much more; sets that differ from ``b`` in the same way share keys.
+    Two empty sets have similarity 0. Pairs marked in ``keyed`` get keys: a sample of the elements
+    that only one of the two sets has, drawn by the elements' hashes.
+
+    Let u and v be similar to each other, and u not similar to b. Then u shares more than
+    threshold / (1 + threshold) of the differences between v and b, and by the triangle inequality
+    these are at least (threshold - similarity of u and b) * size of b. The sample of u is made for
+    so few differences and that of v for its own number, so both hold about ``DRAWN`` times that
+    share in common: at a threshold of 0.8, eight keys, and none with a probability below 0.0004.
     """
     tagged, elements, owner = [], [], []
     for found, of in ((a, of_a), (b, of_b)):
@@ -175,21 +184,15 @@ def compare_sets(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarra
         tagged.append(keys)
         elements.append(found[first])
         owner.append(of[first])
-    shared = np.isin(tagged[0], tagged[1])
-    count = lambda of: np.bincount(of, minlength=sets)
-    common, more = count(owner[0][shared]), count(owner[0][~shared])
-    less = count(owner[1]) - common
-    beyond = 2 * more >= less
-    missing = ~np.isin(tagged[1], tagged[0])
-    own, lacked = ~shared & beyond[owner[0]], missing & ~beyond[owner[1]]
-    of = np.concatenate([owner[0][own], owner[1][lacked]])
-    order = np.argsort(of, kind="stable")
-    different = np.concatenate([elements[0][own], elements[1][lacked]])[order]
-    some, starts = np.unique(of[order], return_index=True)
-    keys = np.zeros((len(some), DIFFERENCE_KEYS), np.uint64)
-    for k in range(DIFFERENCE_KEYS if len(some) else 0):
-        keys[:, k] = salted(np.minimum.reduceat(salted(different, 20 + k), starts), k)
-    sizes = np.zeros(sets, np.int32)
-    sizes[some] = DIFFERENCE_KEYS
-    listed = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), keys.reshape(-1).view(np.int64))
-    return common / np.maximum(common + more + less, 1), listed
+    added, lacked = ~np.isin(tagged[0], tagged[1]), ~np.isin(tagged[1], tagged[0])
+    count = lambda of: np.bincount(of, minlength=len(keyed))
+    common, more, less = count(owner[0][~added]), count(owner[0][added]), count(owner[1][lacked])
+    similarity = common / np.maximum(common + more + less, 1)
+    fewest = np.where(similarity < threshold, (threshold - similarity) * (common + less), more + less)
+    share = np.where(keyed, DRAWN / np.maximum(fewest, 1), 0)
+    of = np.concatenate([owner[0][added], owner[1][lacked]])
+    different = np.concatenate([elements[0][added], elements[1][lacked]])
+    drawn = np.flatnonzero(unit(salted(different, 20)) < share[of])
+    drawn = drawn[np.argsort(of[drawn], kind="stable")]
+    offsets = np.concatenate([[0], np.cumsum(count(of[drawn]))]).astype(np.int32)
+    return similarity, pa.ListArray.from_arrays(offsets, salted(different[drawn], 21).view(np.int64))

@@ -78,6 +78,18 @@ def test_repeated_passages_do_not_part_copies(spark, sentence):
     assert {r["doc_id"]: r["class_id"] for r in found} == {doc: doc // 100 * 100 + 1 for doc, _ in rows}
 
 
+def test_copies_beyond_the_reach_of_a_hub(spark, sentence):
+    """The last text is similar to the middle one only, which is nearly the same as the first."""
+    rng = random.Random(13)
+    rows = []
+    for i in range(0, 120, 3):
+        hub = sentence(rng, 600)
+        near = " ".join(hub.split()[:-12]) if i % 2 else f"{hub} {sentence(rng, 12)}"
+        rows += [(i, f"{near} {sentence(rng, 140)}"), (i + 1, near), (i + 2, hub)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {doc: doc // 3 * 3 for doc, _ in rows}
+
+
 def test_near_copies_without_a_key(spark, sentence):
     rng = random.Random(12)
     text = sentence(rng, 200)
