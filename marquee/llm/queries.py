@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language, lines, mixing, near_duplicates, neighbours, packing, quality, secrets, toxicity, urls
+from marquee.llm import (
+    importance, language, lines, mixing, near_duplicates, neighbours, packing, phrases, quality, secrets, simhash, toxicity, urls,
+)
 from marquee.sources.tables import read_table
 
 
@@ -116,3 +118,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one, by cosine."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark texts."""
+    weights = importance.importance_weights(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return importance.resample(weights)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand most sticky phrases of two to four words in every language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and the group of documents that near fingerprints connect it to."""
+    return simhash.simhash_components(read_table(spark, folder, "documents"))

@@ -153,6 +153,23 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def ascii_lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case and all others as they are."""
+    return _LOWER[data]
+
+
+def spaced_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes, places): the words at the given spans, each followed by one space.
+
+    Words i to k - 1 with one space in between are the bytes from ``places[i]`` to ``places[k] - 1``.
+    """
+    places = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    source = np.arange(places[-1]) + np.repeat(starts - places[:-1], ends - starts + 1)
+    out = np.append(data, np.uint8(0))[source]
+    out[places[1:] - 1] = 32
+    return out, places
+
+
 def paired_blocks(a: pa.Array, b: pa.Array) -> Iterator[tuple[int, int, tuple, tuple]]:
     """(first row, row after the last, (bytes, offsets) of ``a``, the same of ``b``) for equal rows."""
     for first, last, *left in text_blocks(a):
