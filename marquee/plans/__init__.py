@@ -8,5 +8,9 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB statement stored beside the plans that states what ``name`` returns."""
-    return (_HERE / "sql" / f"{name}.sql").read_text()
+    """The DuckDB statement stored beside the plans that states what ``name`` returns.
+
+    ``{ingested_feed}`` in a statement stands for the table expressions up to ``ing``, the feed's valid rows.
+    """
+    text = (_HERE / "sql" / f"{name}.sql").read_text()
+    return text.replace("{ingested_feed}", (_HERE / "sql" / "ingested_feed.inc").read_text().strip())

@@ -214,3 +214,14 @@ def top_rated_per_region(spark: SparkSession, folder: str, n: int = 10) -> DataF
     rows = known.join(_scored_once(spark, folder), "tconst", "inner").join(labels, "tconst", "inner")
     top = top_n_per_group(rows, ["region"], n, score_order("rankingScore", "tconst"))
     return top.select("region", F.col("position").cast("int"), "tconst", "primaryTitle", "rankingScore")
+
+
+def top_rated_by_region_language(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` best titles known to each audience: a region and language that an alternative title names together."""
+    audience = ["region", "language"]
+    akas = read_table(spark, folder, "title_akas").where(F.col("region").isNotNull() & F.col("language").isNotNull())
+    known = akas.select(F.col("titleId").alias("tconst"), *audience).distinct()
+    labels = read_table(spark, folder, "title_basics").select("tconst", "primaryTitle")
+    rows = known.join(_scored_once(spark, folder), "tconst", "inner").join(labels, "tconst", "inner")
+    top = top_n_per_group(rows, audience, n, score_order("rankingScore", "tconst"))
+    return top.select(*audience, F.col("position").cast("int"), "tconst", "primaryTitle", "rankingScore")
