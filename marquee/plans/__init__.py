@@ -7,10 +7,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
-    """The DuckDB statement stored beside the plans that states what ``name`` returns.
+def with_feed_rows(statement: str) -> str:
+    """Put the table expressions up to ``ing``, the valid rows of the feed, in the place of ``{ingested_feed}``."""
+    return statement.replace("{ingested_feed}", (_HERE / "sql" / "ingested_feed.inc").read_text().strip())
+
 
-    ``{ingested_feed}`` in a statement stands for the table expressions up to ``ing``, the feed's valid rows.
-    """
-    text = (_HERE / "sql" / f"{name}.sql").read_text()
-    return text.replace("{ingested_feed}", (_HERE / "sql" / "ingested_feed.inc").read_text().strip())
+def reference_sql(name: str) -> str:
+    """The DuckDB statement stored beside the plans that states what ``name`` returns."""
+    return with_feed_rows((_HERE / "sql" / f"{name}.sql").read_text())

@@ -9,6 +9,7 @@ from marquee.functions.text import fold_label, nfc
 from marquee.session import scratch_path
 from marquee.sources.tables import read_table
 
+INDEX_SCHEMA = "word string, tconst string, labels long, in_primary boolean, slot int"
 # Folders of the word index; a word lies in one of them.
 INDEX_SLOTS = 64
 # Titles with more pairs of a label and a person than this are matched label by label.
@@ -53,7 +54,7 @@ def write_word_index(index: DataFrame, path: str) -> None:
 
 def find_word(spark: SparkSession, path: str, word: str) -> DataFrame:
     """The index rows of one word, given in lower case; reads the word's folder only, and there the row groups around it."""
-    return spark.read.parquet(path).where((F.col("slot") == _slot(F.lit(word))) & (F.col("word") == word)).drop("slot")
+    return spark.read.schema(INDEX_SCHEMA).parquet(path).where((F.col("slot") == _slot(F.lit(word))) & (F.col("word") == word)).drop("slot")
 
 
 def title_word_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
