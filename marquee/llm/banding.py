@@ -1,83 +1,129 @@
-"""Classes of similar items from banded signatures, without the pairs of large groups."""
+"""Classes of similar sets from banded signatures, without the pairs of large groups.
+
+Sets that agree on a band of their signatures are in one bucket. In every bucket all sets are
+compared with one hub, which links a large group of copies without its pairs. What may be missing
+then are links between sets of one bucket that the hub did not bring together. These few sets are
+joined by their rarest elements: two similar sets have one among them, and sets that only have a
+long passage in common do not.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.tables import sieved, stored
 
-# What a comparison returns for each pair.
-COMPARED = "a long, b long, similarity double, keys array<long>"
-# Nodes in a bucket that are compared pair by pair: in the second round, and at most in any.
-FEW = 16
-MOST = 256
-
-
-def pairs_within(members: DataFrame) -> DataFrame:
-    """All pairs (a, b) of small buckets in which one node at least is apart."""
-    own = members.groupBy("band").agg(F.collect_list(F.struct("node", "apart")).alias("own"))
-    both = own.select(F.explode("own").alias("x"), "own").select("x", F.explode("own").alias("y"))
-    both = both.where("x.node < y.node and (x.apart or y.apart)")
-    return both.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.lit(False).alias("open"))
+# Sets in one size band differ in size by less than this factor.
+SIZE_STEP = 1.03
+# Pairs between two classes that are compared at first; each round compares this many times more.
+FEW = 8
 
 
 def pairs_with_hub(members: DataFrame) -> DataFrame:
-    """Each node of a bucket with the bucket's hub as ``b``."""
+    """Distinct pairs (a, b): each node of a bucket with the bucket's hub, the one that shares its buckets with most others."""
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     hubs = members.join(company, "node").groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("hub"))
     met = members.join(hubs, "band").where("node != hub")
-    return met.select(F.col("node").alias("a"), F.col("hub").alias("b"), F.lit(True).alias("open"))
+    return met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+
+
+def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right = ((c.values.to_numpy(), c.offsets.to_numpy()) for c in (batch.column(2), batch.column(3)))
+        similar = np.zeros(len(batch), bool)
+        for i in range(len(batch)):
+            a, b = (values[ends[i]: ends[i + 1]] for values, ends in (left, right))
+            least, most = sorted((len(a), len(b)))
+            if least and least >= threshold * most:
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                similar[i] = common >= threshold * (least + most - common)
+        yield pa.RecordBatch.from_arrays([c.filter(pa.array(similar)) for c in batch.columns[:2]], names=["a", "b"])
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose sets have a Jaccard similarity of ``threshold`` or more. Empty sets are similar to none."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("elements").alias(f"elements_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "elements_a", "elements_b")
+    return both.mapInArrow(partial(_linked, threshold=threshold), "a long, b long")
+
+
+def _band(size: Column) -> Column:
+    return F.floor(F.log(size) / F.log(F.lit(SIZE_STEP))).cast("int")
 
 
-def similar_classes(items: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+def pairs_by_rare_elements(sets: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b) of (node, root, elements) with other roots, among them all similar ones.
+
+    A set's elements are put in order, rare ones first. For a similarity of ``threshold``, sets of n
+    and m elements share at least threshold / (1 + threshold) * (n + m) of them, so the first one
+    that they share has at least as many places after it, itself included, in both sets. Each set
+    offers, for each size that a similar set can have, only the elements in such places. Where an
+    element occurs in many sets with one root, these sets do not meet each other.
+    """
+    every = sets.select("node", "root", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    frequency = every.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    of_node = Window.partitionBy("node")
+    # Elements of no other set come first; they take places, but lead to no pair.
+    known = every.join(frequency, "element").withColumn("single", F.col("size") - F.count("*").over(of_node))
+    after = F.col("size") - F.col("single") - F.row_number().over(of_node.orderBy("n", "element")) + 1
+    placed = known.withColumn("after", after).where(F.col("after") >= threshold * F.col("size") - 1e-6)
+    size = F.col("size").cast("double")
+    other = F.explode(F.sequence(_band(F.greatest(size * threshold - 1e-6, F.lit(1.0))), _band(size / threshold + 1e-6)))
+    offered = placed.select("node", "root", "element", "after", "size", _band(size + 1e-6).alias("own"), other.alias("other"))
+    least = threshold / (1 + threshold) * (size + F.pow(F.lit(SIZE_STEP), F.col("other")))
+    offered = stored(offered.where(F.col("after") >= least - 1e-3).drop("after", "size"), "rare-elements")
+
+    common = offered.groupBy("element", "root").agg(F.count("*").alias("n")).groupBy("element").agg(F.max_by("root", "n").alias("common"))
+    marked = offered.join(common, "element").withColumn("minor", F.col("root") != F.col("common")).drop("common")
+    left = marked.where("minor").select("element", "own", "other", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    right = marked.select(
+        "element", F.col("other").alias("own"), F.col("own").alias("other"), F.col("node").alias("b"), F.col("root").alias("root_b"), "minor"
+    )
+    met = left.join(right, ["element", "own", "other"]).where("root_a != root_b and (not minor or a < b)")
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _with_roots(nodes: DataFrame, roots: DataFrame, node: str = "node", root: str = "root") -> DataFrame:
+    """Add each node's root; a node without links is its own."""
+    known = roots.select(F.col("node").alias(node), F.col("root").alias(root))
+    return nodes.join(known, node, "left").withColumn(root, F.coalesce(root, node))
+
+
+def similar_classes(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """(node, root) for items that are linked to another one; the root is the least node of the class.
 
-    ``items`` is a stored table of (node, bands), one row per node. ``compare`` turns pairs
-    (a, b, open) into (a, b, similarity, keys), where ``keys`` stand for how ``a`` differs from
-    ``b`` if the pair is open, and are empty otherwise. Nodes that agree on a band are in one bucket.
-
-    In every bucket all nodes are compared with one hub, the node that shares its buckets with
-    most others; that links a large group of copies without its pairs. If a node is not similar to
-    the hub, it shares many of the differences between the hub and any node that it is similar to,
-    and ``compare_sets`` draws the keys so that the two have one in common. So the nodes of a hub
-    that share a difference key, one of them at least not linked to the hub, are the buckets of the
-    next round. There, buckets of up to ``FEW`` nodes are compared pair by pair, which settles
-    them, and larger ones get a hub again. Each round's buckets lack the hub before, so the rounds
-    end by themselves, and copies that differ from the hub in ways of their own are never paired
-    with each other. A bucket that hardly shrinks would meet all its nodes as hubs, one a round,
-    which compares the same pairs; so the limit doubles each round, up to ``MOST``. A pair that was
-    compared in an earlier round is compared again only if its keys are needed.
+    ``items`` is a stored table of (node, bands), one row per node. ``sets_of`` returns (node,
+    elements) for a table of nodes: each node's set as an array of different numbers.
+
+    Two classes become one with the first link found between them. So the pairs that are left after
+    the hubs are compared a few at a time for every two classes, then ``FEW`` times as many, until no
+    pair with two classes is left. The number of rounds grows with the logarithm of a group's pairs.
     """
-    buckets = items.select(F.explode("bands").alias("band"), "node", F.lit(True).alias("apart"))
-    links, met = [], None
+    buckets = items.select(F.explode("bands").alias("band"), "node")
+    shared = stored(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
+    members = stored(sieved(buckets, shared, ["band"], 1 << 22).join(shared, "band"), "band-members")
+    sets = stored(sets_of(members.select("node").distinct()), "sets")
+    links = [stored(similar_pairs(pairs_with_hub(members), sets, threshold), "links")]
+    roots = stored(connected_components(links[0]), "classes")
+
+    rooted = stored(_with_roots(members.where("n > 2").select("band", "node"), roots), "rooted-members")
+    parted = rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    rest = rooted.join(parted.select("band"), "band", "left_semi").select("node", "root").distinct()
+    pairs = stored(pairs_by_rare_elements(rest.join(sets, "node"), threshold), "candidate-pairs")
+    few = FEW
     while True:
-        shared = stored(
-            buckets.groupBy("band").agg(
-                F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"), F.max("apart").alias("apart")
-            ).where("n > 1 and apart"),
-            "shared-bands",
-        )
-        if shared.isEmpty():
-            break
-        large = shared.where("n > 2").select("band", "n")
-        members = stored(sieved(buckets, large, ["band"], 1 << 22).join(large, "band"), "band-members")
-        few = min(FEW << len(links) - 1, MOST) if links else 2
-        pairs = shared.where("n = 2").select("a", "b", F.lit(False).alias("open"))
-        pairs = pairs.unionByName(pairs_within(members.where(F.col("n") <= few))).unionByName(pairs_with_hub(members.where(F.col("n") > few)))
-        pairs = pairs.groupBy("a", "b").agg(F.max("open").alias("open"))
-        pairs = stored(pairs.join(met, ["a", "b", "open"], "left_anti") if links else pairs, "candidate-pairs")
-        found = stored(compare(pairs), "compared-pairs")
-        now = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(False).alias("open"))
-        met = met.unionByName(now) if links else now
-        links.append(found.where(F.col("similarity") >= threshold).select("a", "b"))
-        buckets = found.select(F.explode("keys").alias("key"), "a", "b", "similarity").select(
-            F.xxhash64("b", "key").alias("band"), F.col("a").alias("node"), (F.col("similarity") < threshold).alias("apart")
-        )
-    if not links:
-        return items.sparkSession.createDataFrame([], "node long, root long")
-    return stored(connected_components(reduce(DataFrame.unionByName, links)), "classes")
+        apart = _with_roots(_with_roots(pairs, roots, "a", "root_a"), roots, "b", "root_b").where("root_a != root_b")
+        between = Window.partitionBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).orderBy(F.xxhash64("a", "b"))
+        ranked = stored(apart.select("a", "b", (F.row_number().over(between) <= few).alias("now")), "candidate-pairs")
+        if ranked.isEmpty():
+            return roots
+        links.append(stored(similar_pairs(ranked.where("now").select("a", "b"), sets, threshold), "links"))
+        roots = stored(connected_components(reduce(DataFrame.unionByName, links)), "classes")
+        pairs, few = ranked.where("not now").select("a", "b"), few * FEW

@@ -8,16 +8,15 @@ the first line of each component stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.banding import COMPARED, similar_classes
+from marquee.llm.banding import similar_classes
 from marquee.llm.tables import bind, sieved, stored
-from marquee.llm.text_arrays import SpanHasher, compare_sets, is_space, lowered, mix, paired_blocks, runs, salted, text_blocks
+from marquee.llm.text_arrays import SpanHasher, distinct_lists, is_space, lowered, mix, runs, salted, text_blocks
 
 # Characters of a shingle, in bytes: eight make one 64-bit number.
 SHINGLE_BYTES = 8
@@ -96,15 +95,12 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _line_similarities(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """(a, b, similarity, difference keys) of the two lines' distinct shingles."""
+def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, elements): the distinct shingles of (line, node)."""
     for batch in batches:
-        for first, last, a, b in paired_blocks(batch.column(3), batch.column(4)):
-            keyed = batch.column(2).slice(first, last - first).to_numpy(zero_copy_only=False)
-            sets = [character_shingles(lowered(data), offsets[:-1], offsets[1:]) for data, offsets in (a, b)]
-            similarity, keys = compare_sets(*sets[0], *sets[1], keyed, threshold)
-            pair = [batch.column(i).slice(first, last - first) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*pair, pa.array(similarity), keys], names=["a", "b", "similarity", "keys"])
+        for first, last, data, offsets in text_blocks(batch.column(0)):
+            sets = distinct_lists(*character_shingles(lowered(data), offsets[:-1], offsets[1:]), last - first)
+            yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, last - first), sets], names=["node", "elements"])
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -123,17 +119,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         "distinct-lines",
     )
 
-    def similarities(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = stored(sieved(nodes, wanted, ["node"]).join(wanted, "node").select("node", "place.*"), "compared-lines")
-        texts = sieved(docs, wanted, ["row"]).join(wanted, "row")
-        texts = stored(texts.select("node", F.get(F.split("text", "\n", -1), F.col("number")).alias("text")), "line-texts")
-        both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
-        )
-        return both.select("a", "b", "open", "text_a", "text_b").mapInArrow(partial(_line_similarities, threshold=threshold), COMPARED)
-
-    classes = similar_classes(nodes.select("node", "bands"), similarities, threshold)
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        places = stored(sieved(nodes, wanted, ["node"]).join(wanted, "node").select("node", "place.*"), "compared-lines")
+        # Each text is cut into its lines once, however many of them are wanted.
+        cut = sieved(docs, places, ["row"]).select("row", F.posexplode(F.split("text", "\n", -1)).alias("number", "line"))
+        return cut.join(places, ["row", "number"]).select("line", "node").mapInArrow(_line_sets, "node long, elements array<long>")
+
+    classes = similar_classes(nodes.select("node", "bands"), sets_of, threshold)
     kept = nodes.select("node", "place").join(classes, "node", "left").groupBy(F.coalesce("root", "node").alias("root")).agg(
         F.min("place").alias("place")
     )

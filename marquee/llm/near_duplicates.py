@@ -11,17 +11,17 @@ length. Documents that agree on a band of coordinates are then compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.banding import COMPARED, similar_classes
+from marquee.llm.banding import similar_classes
 from marquee.llm.tables import sieved, stored
 from marquee.llm.text_arrays import (
-    SpanHasher, compare_sets, lowered, mix, owners, paired_blocks, salted, shingles, text_blocks, unit, word_runs,
+    SpanHasher, distinct_lists, lowered, mix, owners, salted, shingles, text_blocks, unit, word_runs,
 )
 
 SHINGLE_WORDS = 5
@@ -88,19 +88,12 @@ def text_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return shingles(SpanHasher(data)(starts, ends), owners(starts, offsets), len(offsets) - 1, SHINGLE_WORDS)
 
 
-def distinct_sets(found: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (element, owner) pairs."""
-    order = np.lexsort((found, owner))
-    found, owner = found[order], owner[order]
-    new = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])) if len(found) else np.zeros(0, int)
-    return found[new], owner[new]
-
-
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = [None] * len(batch)
         for first, last, data, offsets in text_blocks(batch.column(0)):
-            elements, of = distinct_sets(*text_shingles(data, offsets))
+            sets = distinct_lists(*text_shingles(data, offsets), last - first)
+            elements, of = sets.values.to_numpy().view(np.uint64), np.repeat(np.arange(last - first), np.diff(sets.offsets))
             signature = dart_minhash(elements, np.ones(len(elements)), of, last - first, BANDS * ROWS)
             full = np.flatnonzero(np.isfinite(signature[:, 0]))
             bands = signature[full].view(np.uint64).reshape(len(full), BANDS, ROWS)
@@ -112,30 +105,21 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(keys, pa.list_(pa.int64()))], names=[*batch.schema.names[1:], "bands"])
 
 
-def _similarities(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """(a, b, similarity, difference keys) of the two texts' distinct shingles."""
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, elements): the distinct shingles of (text, node)."""
     for batch in batches:
-        for first, last, a, b in paired_blocks(batch.column(3), batch.column(4)):
-            keyed = batch.column(2).slice(first, last - first).to_numpy(zero_copy_only=False)
-            similarity, keys = compare_sets(*text_shingles(*a), *text_shingles(*b), keyed, threshold)
-            pair = [batch.column(i).slice(first, last - first) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*pair, pa.array(similarity), keys], names=["a", "b", "similarity", "keys"])
-
-
-def text_similarities(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of nodes compared by their whole texts, as ``similar_classes`` needs it."""
-    wanted = stored(
-        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key", "digest"), "node"),
-        "compared-nodes",
-    )
+        for first, last, data, offsets in text_blocks(batch.column(0)):
+            sets = distinct_lists(*text_shingles(data, offsets), last - first)
+            yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, last - first), sets], names=["node", "elements"])
+
+
+def shingle_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, elements) for the ``wanted`` nodes, from one text of each."""
+    wanted = stored(nodes.select("node", "key", "digest").join(wanted, "node"), "compared-nodes")
     found = sieved(docs, wanted, ["key", "digest"]).alias("d")
     same = (F.col("d.digest") == F.col("w.digest")) & F.col("d.key").eqNullSafe(F.col("w.key"))
-    texts = found.join(wanted.alias("w"), same).select("node", "text").dropDuplicates(["node"])
-    texts = stored(texts, "compared-texts")
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    return both.select("a", "b", "open", "text_a", "text_b").mapInArrow(partial(_similarities, threshold=threshold), COMPARED)
+    texts = found.join(wanted.alias("w"), same).select("text", "node").dropDuplicates(["node"])
+    return texts.mapInArrow(_shingle_sets, "node long, elements array<long>")
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -161,7 +145,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         "distinct-texts",
     )
     texts = source.select("key", "digest", "text")
-    classes = similar_classes(nodes, lambda pairs: text_similarities(pairs, nodes, texts, threshold), threshold)
+    classes = similar_classes(nodes, lambda wanted: shingle_sets(wanted, nodes, texts), threshold)
     labelled = nodes.select("digest", "node", "key").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.groupBy("root").agg(F.min("key").alias("class_id"))
     labelled = stored(labelled.join(least, "root").select("digest", "root", "class_id"), "labelled-texts")

@@ -170,46 +170,11 @@ def spaced_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return out, places
 
 
-def paired_blocks(a: pa.Array, b: pa.Array) -> Iterator[tuple[int, int, tuple, tuple]]:
-    """(first row, row after the last, (bytes, offsets) of ``a``, the same of ``b``) for equal rows."""
-    for first, last, *left in text_blocks(a):
-        (_, _, *right), = text_blocks(b.slice(first, last - first), 1 << 62)
-        yield first, last, left, right
-
-
-# Expected number of differences drawn of a set that is as close to the other one as it can be.
-DRAWN = 18
-
-
-def compare_sets(
-    a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray, keyed: np.ndarray, threshold: float
-) -> tuple[np.ndarray, pa.ListArray]:
-    """(Jaccard similarity, difference keys) of pairs of sets given as (element, pair) arrays.
-
-    Two empty sets have similarity 0. Pairs marked in ``keyed`` get keys: a sample of the elements
-    that only one of the two sets has, drawn by the elements' hashes.
-
-    Let u and v be similar to each other, and u not similar to b. Then u shares more than
-    threshold / (1 + threshold) of the differences between v and b, and by the triangle inequality
-    these are at least (threshold - similarity of u and b) * size of b. The sample of u is made for
-    so few differences and that of v for its own number, so both hold about ``DRAWN`` times that
-    share in common: at a threshold of 0.8, eight keys, and none with a probability below 0.0004.
-    """
-    tagged, elements, owner = [], [], []
-    for found, of in ((a, of_a), (b, of_b)):
-        keys, first = np.unique(mix(found + salted(of.astype(np.uint64), 5)), return_index=True)
-        tagged.append(keys)
-        elements.append(found[first])
-        owner.append(of[first])
-    added, lacked = ~np.isin(tagged[0], tagged[1]), ~np.isin(tagged[1], tagged[0])
-    count = lambda of: np.bincount(of, minlength=len(keyed))
-    common, more, less = count(owner[0][~added]), count(owner[0][added]), count(owner[1][lacked])
-    similarity = common / np.maximum(common + more + less, 1)
-    fewest = np.where(similarity < threshold, (threshold - similarity) * (common + less), more + less)
-    share = np.where(keyed, DRAWN / np.maximum(fewest, 1), 0)
-    of = np.concatenate([owner[0][added], owner[1][lacked]])
-    different = np.concatenate([elements[0][added], elements[1][lacked]])
-    drawn = np.flatnonzero(unit(salted(different, 20)) < share[of])
-    drawn = drawn[np.argsort(of[drawn], kind="stable")]
-    offsets = np.concatenate([[0], np.cumsum(count(of[drawn]))]).astype(np.int32)
-    return similarity, pa.ListArray.from_arrays(offsets, salted(different[drawn], 21).view(np.int64))
+def distinct_lists(found: np.ndarray, owner: np.ndarray, sets: int) -> pa.ListArray:
+    """The different numbers of each set, given as parallel (number, set) arrays, as lists of signed numbers."""
+    order = np.lexsort((found, owner))
+    found, owner = found[order], owner[order]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=sets))])
+    return pa.ListArray.from_arrays(ends.astype(np.int32), found[new].view(np.int64))

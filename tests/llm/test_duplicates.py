@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from marquee.llm import lines, near_duplicates
+import pytest
+
+from marquee.llm import banding, lines, near_duplicates
 from marquee.llm.components import connected_components
 
 
@@ -69,6 +71,22 @@ def test_near_duplicate_classes(spark, sentence):
     assert sorted(firsts) == sorted(set(wanted.values()))
 
 
+@pytest.mark.parametrize("texts", [100, 400])
+def test_a_shared_passage_takes_few_rounds(spark, sentence, monkeypatch, texts):
+    """Texts with most of their words in common, all below the threshold but for a chain of near copies among them."""
+    rng = random.Random(14)
+    passage, rounds = sentence(rng, 180), []
+    rows = [f"{passage} {sentence(rng, 28)}" for _ in range(texts)]
+    rows += [edited(rng, rows[7], 1), edited(rng, rows[8], 1)]
+    compare = banding.similar_pairs
+    monkeypatch.setattr(banding, "similar_pairs", lambda *args: rounds.append(1) or compare(*args))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    sets = [frozenset(zip(*[text.split()[k:] for k in range(5)])) for text in rows]
+    assert found == components(range(len(rows)), similar_pairs(sets))
+    assert len(rounds) <= 3
+
+
 def test_repeated_passages_do_not_part_copies(spark, sentence):
     """A text pasted several times over has nearly the same distinct shingles as the text itself."""
     rng = random.Random(11)
