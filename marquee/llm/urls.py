@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import stored
+from marquee.llm.tables import bind, stored
 
 
 class UrlRule(NamedTuple):
@@ -52,10 +52,11 @@ def symbols(url: Column) -> Column:
 
 def grams(chars: Column, width: int) -> Column:
     """For each character after the start mark, it and up to ``width - 1`` characters before it."""
-    def gram(i: Column) -> Column:
+    def gram(chars: Column, i: Column) -> Column:
         return F.concat(*[F.when(i >= k, F.get(chars, i - k)).otherwise("") for k in range(width - 1, -1, -1)])
 
-    return F.transform(F.slice(chars, 2, F.size(chars) - 1), lambda _, i: gram(i + 1))
+    # The URL is split once, not again for each character.
+    return bind(chars, lambda c: F.transform(F.slice(c, 2, F.size(c) - 1), lambda _, i: gram(c, i + 1)))
 
 
 def markov_ratio(urls: DataFrame, width: int = 4) -> list[DataFrame]:
@@ -96,11 +97,11 @@ def markov_ratio(urls: DataFrame, width: int = 4) -> list[DataFrame]:
 def likelihood_scores(urls: DataFrame, model: Sequence[DataFrame]) -> DataFrame:
     """Add ``score``: the mean log-likelihood ratio per character, from the longest context known.
 
-    ``urls`` needs ``url``. The model is broadcast: its size is bounded by the alphabet. All
-    characters of a URL are summed in the task that read it.
+    ``urls`` needs ``url``. The model is broadcast: its size is bounded by the alphabet. Characters
+    carry only a number for their URL, so that a very long URL is not repeated for each of them.
     """
-    numbered = urls.withColumn("_row", F.monotonically_increasing_id())
-    rows = numbered.select("*", F.explode(grams(symbols(F.col("url")), len(model))).alias("_gram"))
+    numbered = stored(urls.withColumn("_row", F.monotonically_increasing_id()), "numbered-urls")
+    rows = numbered.select("_row", F.explode(grams(symbols(F.col("url")), len(model))).alias("_gram"))
     ratios = []
     for size, table in enumerate(model, 1):
         rows = rows.join(
@@ -108,7 +109,8 @@ def likelihood_scores(urls: DataFrame, model: Sequence[DataFrame]) -> DataFrame:
             (F.right("_gram", F.lit(size)) == F.col(f"_g{size}")) & (F.length("_gram") >= size), "left",
         )
         ratios.insert(0, F.col(f"_r{size}"))
-    return rows.groupBy("_row", *urls.columns).agg(F.avg(F.coalesce(*ratios, F.lit(0.0))).alias("score")).drop("_row")
+    scores = rows.groupBy("_row").agg(F.avg(F.coalesce(*ratios, F.lit(0.0))).alias("score"))
+    return numbered.join(scores, "_row").drop("_row")
 
 
 def judge_urls(
