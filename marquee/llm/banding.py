@@ -27,11 +27,11 @@ FEW = 8
 
 
 def pairs_with_hub(members: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b): each node of a bucket with the bucket's hub, the one that shares its buckets with most others."""
+    """Distinct pairs (a, b): each node of a bucket, and as ``b`` its hub, the node that shares its buckets with most others."""
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     hubs = members.join(company, "node").groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("hub"))
     met = members.join(hubs, "band").where("node != hub")
-    return met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    return met.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
 
 
 def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -49,7 +49,10 @@ def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose sets have a Jaccard similarity of ``threshold`` or more. Empty sets are similar to none."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("elements").alias(f"elements_{name}"))
+    def side(name: str) -> DataFrame:
+        wanted = sieved(sets, pairs.select(F.col(name).alias("node")), ["node"])
+        return wanted.select(F.col("node").alias(name), F.col("elements").alias(f"elements_{name}"))
+
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "elements_a", "elements_b")
     return both.mapInArrow(partial(_linked, threshold=threshold), "a long, b long")
 
@@ -61,17 +64,19 @@ def _band(size: Column) -> Column:
 def pairs_by_rare_elements(sets: DataFrame, threshold: float) -> DataFrame:
     """Distinct pairs (a, b) of (node, root, elements) with other roots, among them all similar ones.
 
-    A set's elements are put in order, rare ones first. For a similarity of ``threshold``, sets of n
-    and m elements share at least threshold / (1 + threshold) * (n + m) of them, so the first one
-    that they share has at least as many places after it, itself included, in both sets. Each set
-    offers, for each size that a similar set can have, only the elements in such places. Where an
-    element occurs in many sets with one root, these sets do not meet each other.
+    A set's elements are put in order: first those that occur with one root only, then the others,
+    rare ones first. For a similarity of ``threshold``, sets of n and m elements share at least
+    threshold / (1 + threshold) * (n + m) of them, so the first one that they share has at least as
+    many places after it, itself included, in both sets. Each set offers, for each size that a
+    similar set can have, only the elements in such places. Where an element occurs in many sets
+    with one root, these sets do not meet each other.
     """
     every = sets.select("node", "root", F.size("elements").alias("size"), F.explode("elements").alias("element"))
-    frequency = every.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    frequency = every.groupBy("element").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
+    frequency = stored(frequency.where("least != most").select("element", "n"), "shared-elements")
     of_node = Window.partitionBy("node")
-    # Elements of no other set come first; they take places, but lead to no pair.
-    known = every.join(frequency, "element").withColumn("single", F.col("size") - F.count("*").over(of_node))
+    # Elements with one root take the first places, but lead to no pair.
+    known = sieved(every, frequency, ["element"]).join(frequency, "element").withColumn("single", F.col("size") - F.count("*").over(of_node))
     after = F.col("size") - F.col("single") - F.row_number().over(of_node.orderBy("n", "element")) + 1
     placed = known.withColumn("after", after).where(F.col("after") >= threshold * F.col("size") - 1e-6)
     size = F.col("size").cast("double")
@@ -110,7 +115,7 @@ def similar_classes(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     shared = stored(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     members = stored(sieved(buckets, shared, ["band"], 1 << 22).join(shared, "band"), "band-members")
     sets = stored(sets_of(members.select("node").distinct()), "sets")
-    links = [stored(similar_pairs(pairs_with_hub(members), sets, threshold), "links")]
+    links = [stored(similar_pairs(stored(pairs_with_hub(members), "candidate-pairs"), sets, threshold), "links")]
     roots = stored(connected_components(links[0]), "classes")
 
     rooted = stored(_with_roots(members.where("n > 2").select("band", "node"), roots), "rooted-members")

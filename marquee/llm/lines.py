@@ -123,7 +123,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         places = stored(sieved(nodes, wanted, ["node"]).join(wanted, "node").select("node", "place.*"), "compared-lines")
         # Each text is cut into its lines once, however many of them are wanted.
         cut = sieved(docs, places, ["row"]).select("row", F.posexplode(F.split("text", "\n", -1)).alias("number", "line"))
-        return cut.join(places, ["row", "number"]).select("line", "node").mapInArrow(_line_sets, "node long, elements array<long>")
+        return sieved(cut, places, ["row", "number"]).join(places, ["row", "number"]).select("line", "node").mapInArrow(_line_sets, "node long, elements array<long>")
 
     classes = similar_classes(nodes.select("node", "bands"), sets_of, threshold)
     kept = nodes.select("node", "place").join(classes, "node", "left").groupBy(F.coalesce("root", "node").alias("root")).agg(
