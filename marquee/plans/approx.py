@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marquee.operators.ranking import scored_eligible
-from marquee.operators.sketches import heavy_hitters
 from marquee.sources.tables import read_table
 
 # HLL sketch sizes (log2 of the register count).  The relative standard error
@@ -27,8 +26,8 @@ REGION_LG_K = 16
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Misra-Gries counters per task: undercount at most n / (k + 1) = 0.005% of n.
-TOP_NAME_COUNTERS = 20_000
+# Names that the frequent-items sketch keeps track of: each count is off by 0.004% of all rows at most.
+TOP_NAMES_TRACKED = 100_000
 # Report threshold halfway between the must-report (0.1%) and must-not-report (0.05%) shares.
 TOP_NAME_SHARE = 0.00075
 
@@ -67,18 +66,26 @@ def approx_score_quantiles(
     return numbered.join(indexed, "_i", "left").select("q", F.col("score").cast("double"))
 
 
+def frequent_items(df: DataFrame, col: str, min_share: float, tracked: int) -> DataFrame:
+    """(item, count): the non-null values of ``col`` that take up about ``min_share`` of its rows or more.
+
+    Counts come from a sketch of ``tracked`` items and are off by 3.5 / ``tracked`` of all rows at most.
+    """
+    most = int(1 / min_share) + 1
+    found = df.where(F.col(col).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(col), F.lit(most), F.lit(tracked)).alias("top"), F.count("*").alias("rows")
+    )
+    return found.select(F.inline("top"), "rows").where(F.col("count") >= F.col("rows") * min_share).select("item", "count")
+
+
 def approx_top_names(
     spark: SparkSession,
     folder: str,
     min_share: float = TOP_NAME_SHARE,
-    counters: int = TOP_NAME_COUNTERS,
+    tracked: int = TOP_NAMES_TRACKED,
 ) -> DataFrame:
-    """Names carrying the largest shares of resolved credits, from Misra-Gries summaries."""
+    """Names carrying the largest shares of resolved credits."""
     credits = read_table(spark, folder, "title_principals").select("nconst")
-    names = read_table(spark, folder, "name_basics").select("nconst", "primaryName").where(
-        F.col("primaryName").isNotNull()
-    )
-    resolved = credits.join(names, "nconst", "inner")
-    return heavy_hitters(resolved, "primaryName", min_share, counters).select(
-        F.col("item").alias("primaryName"), F.col("count").alias("credits")
-    )
+    names = read_table(spark, folder, "name_basics").select("nconst", "primaryName")
+    found = frequent_items(credits.join(names, "nconst", "inner"), "primaryName", min_share, tracked)
+    return found.select(F.col("item").alias("primaryName"), F.col("count").alias("credits"))

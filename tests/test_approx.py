@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import scored_eligible
-from marquee.operators.sketches import heavy_hitters
 from marquee.plans import approx
 from marquee.sources.tables import read_table
 
@@ -67,12 +66,11 @@ def test_top_names_shares(spark, folder):
         assert abs(est - truth[name]) <= 0.0001 * n
 
 
-def test_heavy_hitters_small_summary_bound(spark):
+def test_frequent_items_within_the_bound(spark):
     # Made-up skewed values: one item holds a third of all rows.
     rows = [("hot",)] * 3000 + [(f"v{i % 700}",) for i in range(6000)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "item string").repartition(4)
-    k = 50
-    got = {r["item"]: r["count"] for r in heavy_hitters(df, "item", 0.05, k).collect()}
-    n = 9000
+    got = {r["item"]: r["count"] for r in approx.frequent_items(df, "item", 0.05, 128).collect()}
     assert set(got) == {"hot"}
-    assert 3000 - n / (k + 1) <= got["hot"] <= 3000
+    assert abs(got["hot"] - 3000) <= 9000 * 3.5 / 128
+    assert approx.frequent_items(df.limit(0), "item", 0.05, 128).collect() == []
