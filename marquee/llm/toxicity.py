@@ -40,28 +40,28 @@ def segments(places: np.ndarray, scores: np.ndarray, gap_cost: float = GAP_COST)
 
     ``places`` are the word positions of the positive scores; every other position scores
     ``-gap_cost``. Each new word joins an earlier segment as long as the joint segment scores
-    more than either alone, which keeps the scan linear.
+    more than either alone. Every segment knows the nearest earlier one that starts from a lower
+    sum, the only one it could join, so the others are never looked at and the scan is linear.
     """
-    stack: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist()):
         total -= (place - last - 1) * gap_cost
         begin, left, right = place, total, total + score
         total, last = right, place
-        aside = []
-        while stack:
-            first, end, low, high = stack[-1]
+        lower = len(found) - 1
+        while lower >= 0:
+            first, _, low, high, before = found[lower]
             if low >= left:
-                aside.append(stack.pop())
+                lower = before
             elif high < right:
                 begin, left = first, low
-                aside.clear()
-                stack.pop()
+                del found[lower:]
+                lower = before
             else:
                 break
-        stack.extend(reversed(aside))
-        stack.append((begin, place, left, right))
-    return [(first, end, high - low) for first, end, low, high in stack]
+        found.append((begin, place, left, right, lower))
+    return [(first, end, high - low) for first, end, low, high, _ in found]
 
 
 def _hashed_words(column: pa.Array) -> Iterator[tuple]:
