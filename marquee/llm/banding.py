@@ -2,15 +2,18 @@
 
 Sets that agree on a band of their signatures are in one bucket. In every bucket all sets are
 compared with one hub, which links a large group of copies without its pairs. What may be missing
-then are links between sets of one bucket that the hub did not bring together. These few sets are
-joined by their rarest elements: two similar sets have one among them, and sets that only have a
-long passage in common do not.
+then are links between sets of one bucket that the hub did not bring together. In small buckets
+these sets are compared with each other. In large ones they are joined by their rarest elements:
+two similar sets have one among them, and sets that only have a long passage in common do not.
+
+What is stored and shuffled are the texts, which take much less room than their sets of hashes;
+the tasks that compare two texts make the sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,17 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.tables import sieved, stored
+from marquee.llm.text_arrays import distinct_lists, text_blocks
+
+# Turns a block of texts, as bytes and offsets, into parallel arrays (element, number of the text).
+Shingler = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 # Sets in one size band differ in size by less than this factor.
 SIZE_STEP = 1.03
 # Pairs between two classes that are compared at first; each round compares this many times more.
 FEW = 8
+# In buckets of up to this many sets, all pairs that the hub left in different classes are compared.
+SMALL = 16
 
 
 def pairs_with_hub(members: DataFrame) -> DataFrame:
@@ -34,27 +43,48 @@ def pairs_with_hub(members: DataFrame) -> DataFrame:
     return met.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _sets(column: pa.Array, shingled: Shingler) -> Iterator[tuple[int, int, pa.ListArray]]:
+    """(first row, row after the last, distinct elements of each text) for runs of rows."""
+    for first, last, data, offsets in text_blocks(column):
+        yield first, last, distinct_lists(*shingled(data, offsets), last - first)
+
+
+def _linked(batches: Iterator[pa.RecordBatch], shingled: Shingler, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        left, right = ((c.values.to_numpy(), c.offsets.to_numpy()) for c in (batch.column(2), batch.column(3)))
         similar = np.zeros(len(batch), bool)
-        for i in range(len(batch)):
-            a, b = (values[ends[i]: ends[i + 1]] for values, ends in (left, right))
-            least, most = sorted((len(a), len(b)))
-            if least and least >= threshold * most:
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                similar[i] = common >= threshold * (least + most - common)
+        for first, last, left in _sets(batch.column(2), shingled):
+            for start, stop, right in _sets(batch.column(3).slice(first, last - first), shingled):
+                (a, a_ends), (b, b_ends) = ((c.values.to_numpy(), c.offsets.to_numpy()) for c in (left, right))
+                for i in range(start, stop):
+                    one, other = a[a_ends[i]: a_ends[i + 1]], b[b_ends[i - start]: b_ends[i - start + 1]]
+                    least, most = sorted((len(one), len(other)))
+                    if least and least >= threshold * most:
+                        common = len(np.intersect1d(one, other, assume_unique=True))
+                        similar[first + i] = common >= threshold * (least + most - common)
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(similar)) for c in batch.columns[:2]], names=["a", "b"])
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, shingled: Shingler, threshold: float) -> DataFrame:
     """The pairs (a, b) whose sets have a Jaccard similarity of ``threshold`` or more. Empty sets are similar to none."""
     def side(name: str) -> DataFrame:
-        wanted = sieved(sets, pairs.select(F.col(name).alias("node")), ["node"])
-        return wanted.select(F.col("node").alias(name), F.col("elements").alias(f"elements_{name}"))
+        wanted = sieved(texts, pairs.select(F.col(name).alias("node")), ["node"])
+        return wanted.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
+
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(partial(_linked, shingled=shingled, threshold=threshold), "a long, b long")
+
 
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "elements_a", "elements_b")
-    return both.mapInArrow(partial(_linked, threshold=threshold), "a long, b long")
+def _elements(batches: Iterator[pa.RecordBatch], shingled: Shingler) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last, sets in _sets(batch.column(2), shingled):
+            yield pa.RecordBatch.from_arrays([*(c.slice(first, last - first) for c in batch.columns[:2]), sets], names=["node", "root", "elements"])
+
+
+def pairs_in_small_buckets(rooted: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the (band, node, root) that share a band but no root."""
+    left = rooted.select("band", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    right = rooted.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
+    return left.join(right, "band").where("a < b and root_a != root_b").select("a", "b")
 
 
 def _band(size: Column) -> Column:
@@ -101,11 +131,21 @@ def _with_roots(nodes: DataFrame, roots: DataFrame, node: str = "node", root: st
     return nodes.join(known, node, "left").withColumn(root, F.coalesce(root, node))
 
 
-def similar_classes(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (node, root) after ``links`` have made some of them one."""
+    between = stored(_with_roots(_with_roots(links, roots, "a", "root_a"), roots, "b", "root_b").select("root_a", "root_b"), "class-links")
+    merged = stored(connected_components(between, "root_a", "root_b").select(F.col("node").alias("root"), F.col("root").alias("top")), "merged-classes")
+    known = roots.unionByName(merged.select(F.col("root").alias("node"), "root")).distinct()
+    return stored(known.join(merged, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "classes")
+
+
+def similar_classes(
+    items: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shingled: Shingler, threshold: float
+) -> DataFrame:
     """(node, root) for items that are linked to another one; the root is the least node of the class.
 
-    ``items`` is a stored table of (node, bands), one row per node. ``sets_of`` returns (node,
-    elements) for a table of nodes: each node's set as an array of different numbers.
+    ``items`` is a stored table of (node, bands), one row per node. ``texts_of`` returns (node,
+    text) for a table of nodes, and ``shingled`` makes the sets of texts.
 
     Two classes become one with the first link found between them. So the pairs that are left after
     the hubs are compared a few at a time for every two classes, then ``FEW`` times as many, until no
@@ -114,14 +154,19 @@ def similar_classes(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     buckets = items.select(F.explode("bands").alias("band"), "node")
     shared = stored(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     members = stored(sieved(buckets, shared, ["band"], 1 << 22).join(shared, "band"), "band-members")
-    sets = stored(sets_of(members.select("node").distinct()), "sets")
-    links = [stored(similar_pairs(stored(pairs_with_hub(members), "candidate-pairs"), sets, threshold), "links")]
-    roots = stored(connected_components(links[0]), "classes")
+    texts = stored(texts_of(members.select("node").distinct()), "compared-texts")
+    links = stored(similar_pairs(stored(pairs_with_hub(members), "candidate-pairs"), texts, shingled, threshold), "links")
+    roots = stored(connected_components(links), "classes")
 
-    rooted = stored(_with_roots(members.where("n > 2").select("band", "node"), roots), "rooted-members")
+    rooted = stored(_with_roots(members.where("n > 2"), roots), "rooted-members")
     parted = rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
-    rest = rooted.join(parted.select("band"), "band", "left_semi").select("node", "root").distinct()
-    pairs = stored(pairs_by_rare_elements(rest.join(sets, "node"), threshold), "candidate-pairs")
+    rest = stored(rooted.join(parted.select("band"), "band", "left_semi"), "parted-members")
+    large = rest.where(F.col("n") > SMALL).select("node", "root").distinct()
+    sets = large.join(texts, "node").select("node", "root", "text").mapInArrow(
+        partial(_elements, shingled=shingled), "node long, root long, elements array<long>"
+    )
+    rare = pairs_by_rare_elements(stored(sets, "sets"), threshold)
+    pairs = stored(pairs_in_small_buckets(rest.where(F.col("n") <= SMALL)).unionByName(rare).distinct(), "candidate-pairs")
     few = FEW
     while True:
         apart = _with_roots(_with_roots(pairs, roots, "a", "root_a"), roots, "b", "root_b").where("root_a != root_b")
@@ -129,6 +174,7 @@ def similar_classes(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
         ranked = stored(apart.select("a", "b", (F.row_number().over(between) <= few).alias("now")), "candidate-pairs")
         if ranked.isEmpty():
             return roots
-        links.append(stored(similar_pairs(ranked.where("now").select("a", "b"), sets, threshold), "links"))
-        roots = stored(connected_components(reduce(DataFrame.unionByName, links)), "classes")
+        links = stored(similar_pairs(ranked.where("now").select("a", "b"), texts, shingled, threshold), "links")
+        if not links.isEmpty():
+            roots = _joined(roots, links)
         pairs, few = ranked.where("not now").select("a", "b"), few * FEW

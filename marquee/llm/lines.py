@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from marquee.llm.banding import similar_classes
 from marquee.llm.tables import bind, sieved, stored
-from marquee.llm.text_arrays import SpanHasher, distinct_lists, is_space, lowered, mix, runs, salted, text_blocks
+from marquee.llm.text_arrays import SpanHasher, is_space, lowered, mix, runs, salted, text_blocks
 
 # Characters of a shingle, in bytes: eight make one 64-bit number.
 SHINGLE_BYTES = 8
-BANDS = 12
+BANDS = 14
 ROWS = 5
 
 
@@ -95,19 +95,16 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, elements): the distinct shingles of (line, node)."""
-    for batch in batches:
-        for first, last, data, offsets in text_blocks(batch.column(0)):
-            sets = distinct_lists(*character_shingles(lowered(data), offsets[:-1], offsets[1:]), last - first)
-            yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, last - first), sets], names=["node", "elements"])
+def _line_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(shingle hash, line) for a block of lines, in lower case."""
+    return character_shingles(lowered(data), offsets[:-1], offsets[1:])
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(row, dropped): for rows that lose lines, the numbers of those lines from 0, ascending.
 
     ``docs`` has (row, text). Two lines are linked if they are equal but for letter case, or share
-    at least ``threshold`` of their distinct eight-byte shingles (found with a probability of 0.99
+    at least ``threshold`` of their distinct eight-byte shingles (found with a probability of 0.996
     at 0.8). Of all lines that links connect, the first one by row and number stays. Lines
     of white space are never dropped.
     """
@@ -119,13 +116,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         "distinct-lines",
     )
 
-    def sets_of(wanted: DataFrame) -> DataFrame:
+    def lines_of(wanted: DataFrame) -> DataFrame:
         places = stored(sieved(nodes, wanted, ["node"]).join(wanted, "node").select("node", "place.*"), "compared-lines")
         # Each text is cut into its lines once, however many of them are wanted.
         cut = sieved(docs, places, ["row"]).select("row", F.posexplode(F.split("text", "\n", -1)).alias("number", "line"))
-        return sieved(cut, places, ["row", "number"]).join(places, ["row", "number"]).select("line", "node").mapInArrow(_line_sets, "node long, elements array<long>")
+        return sieved(cut, places, ["row", "number"]).join(places, ["row", "number"]).select("node", F.col("line").alias("text"))
 
-    classes = similar_classes(nodes.select("node", "bands"), sets_of, threshold)
+    classes = similar_classes(nodes.select("node", "bands"), lines_of, _line_shingles, threshold)
     kept = nodes.select("node", "place").join(classes, "node", "left").groupBy(F.coalesce("root", "node").alias("root")).agg(
         F.min("place").alias("place")
     )

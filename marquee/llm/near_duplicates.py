@@ -105,21 +105,12 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(keys, pa.list_(pa.int64()))], names=[*batch.schema.names[1:], "bands"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, elements): the distinct shingles of (text, node)."""
-    for batch in batches:
-        for first, last, data, offsets in text_blocks(batch.column(0)):
-            sets = distinct_lists(*text_shingles(data, offsets), last - first)
-            yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, last - first), sets], names=["node", "elements"])
-
-
-def shingle_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, elements) for the ``wanted`` nodes, from one text of each."""
+def texts_of_nodes(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, text) for the ``wanted`` nodes, whose rows all have the same text."""
     wanted = stored(nodes.select("node", "key", "digest").join(wanted, "node"), "compared-nodes")
     found = sieved(docs, wanted, ["key", "digest"]).alias("d")
     same = (F.col("d.digest") == F.col("w.digest")) & F.col("d.key").eqNullSafe(F.col("w.key"))
-    texts = found.join(wanted.alias("w"), same).select("text", "node").dropDuplicates(["node"])
-    return texts.mapInArrow(_shingle_sets, "node long, elements array<long>")
+    return found.join(wanted.alias("w"), same).select("node", "text").dropDuplicates(["node"])
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -145,7 +136,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         "distinct-texts",
     )
     texts = source.select("key", "digest", "text")
-    classes = similar_classes(nodes, lambda wanted: shingle_sets(wanted, nodes, texts), threshold)
+    classes = similar_classes(nodes, lambda wanted: texts_of_nodes(wanted, nodes, texts), text_shingles, threshold)
     labelled = nodes.select("digest", "node", "key").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.groupBy("root").agg(F.min("key").alias("class_id"))
     labelled = stored(labelled.join(least, "root").select("digest", "root", "class_id"), "labelled-texts")
