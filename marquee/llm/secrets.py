@@ -8,10 +8,10 @@ value that only one owner has is likely to be a live credential.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import bind, stored
+from marquee.llm.tables import stored
 
 # Kinds in the order in which spans with the same start are listed. Each is (pattern, the least
 # length of the value, the group that is the value). Matches never overlap within a kind.
@@ -25,45 +25,53 @@ FORMS = {
 RANDOM = r"(?<![A-Za-z0-9+_-])(?=[a-z0-9+_-]*[A-Z])(?=[A-Z0-9+_-]*[a-z])(?=[A-Za-z+_-]*[0-9])[A-Za-z0-9+_-]{20,}"
 
 
-def spans(text: Column, kind: str, order: int, pattern: str, least: int, group: int) -> Column:
-    """Matches of a pattern as an array of (start, order, end, kind, value), in code points.
+def matches(text: Column, kind: str, order: int, pattern: str, least: int, group: int) -> Column:
+    """Matches of a pattern as an array of (order, kind, nth, gap, length, value_sha256), in text order.
 
-    The text between the matches comes from a split by the same pattern, so the running sum of
-    the lengths of gaps and matches gives the positions. Texts without a match skip all of that.
+    ``gap`` is the number of code points since the match before, and the digest is null if the value
+    is too short to count. Texts without a match have an empty array.
     """
-    none = F.array().cast("array<struct<start:long,order:int,end:long,kind:string,value:string>>")
-
-    def placed(gaps: Column, found: Column) -> Column:
-        lengths = F.zip_with(gaps, found, lambda g, m: F.struct(F.length(g).alias("g"), F.length(m).alias("m"), m.alias("text")))
-        start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("out"))
-
-        def step(acc: Column, x: Column) -> Column:
-            begin = acc["at"] + x["g"]
-            value = F.regexp_extract(x["text"], pattern, group) if group else x["text"]
-            span = F.struct(
-                begin.alias("start"), F.lit(order).alias("order"), (begin + x["m"]).alias("end"),
-                F.lit(kind).alias("kind"), value.alias("value"),
-            )
-            return F.struct(
-                (begin + x["m"]).alias("at"),
-                F.when(F.length(value) >= least, F.concat(acc["out"], F.array(span))).otherwise(acc["out"]).alias("out"),
-            )
-
-        return F.aggregate(F.filter(lengths, lambda x: x["m"].isNotNull()), start, step, lambda acc: acc["out"])
-
-    return F.when(
-        text.rlike(pattern),
-        placed(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))),
-    ).otherwise(none)
-
-
-def find_spans(text: Column) -> Column:
-    """All fixed-form spans, and random-looking strings outside them, ordered by start and kind."""
+    def described(gap: Column, match: Column) -> Column:
+        value = F.regexp_extract(match, pattern, group) if group else match
+        return F.struct(
+            F.length(gap).alias("gap"), F.length(match).alias("length"),
+            F.when(F.length(value) >= least, F.sha2(value, 256)).alias("value_sha256"),
+        )
+
+    found = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), described)
+    numbered = F.transform(found, lambda m, i: F.struct(
+        F.lit(order).alias("order"), F.lit(kind).alias("kind"), i.alias("nth"), m["gap"].alias("gap"),
+        m["length"].alias("length"), m["value_sha256"].alias("value_sha256"),
+    ))
+    # The text after the last match is no match.
+    listed = F.filter(numbered, lambda m: m["length"].isNotNull())
+    none = F.array().cast("array<struct<order:int,kind:string,nth:int,gap:int,length:int,value_sha256:string>>")
+    return F.when(text.rlike(pattern), listed).otherwise(none)
+
+
+def find_matches(text: Column) -> Column:
+    """The matches of all fixed forms and of random-looking strings."""
     text = F.coalesce(text, F.lit(""))
-    fixed = F.concat(*[spans(text, kind, i, *form) for i, (kind, form) in enumerate(FORMS.items())])
-    random = spans(text, "random", len(FORMS), RANDOM, 20, 0)
-    covered = lambda base, r: F.exists(base, lambda b: (b["start"] <= r["start"]) & (r["end"] <= b["end"]))
-    return bind(fixed, lambda base: F.array_sort(F.concat(base, F.filter(random, lambda r: ~covered(base, r)))))
+    forms = [*FORMS.items(), ("random", (RANDOM, 20, 0))]
+    return F.concat(*[matches(text, kind, i, *form) for i, (kind, form) in enumerate(forms)])
+
+
+def placed_spans(matched: DataFrame) -> DataFrame:
+    """(row, ..., start, order, end, kind, value_sha256) from the exploded matches ``m`` of each row.
+
+    Running sums over gaps and lengths give the positions, so that time follows the number of
+    matches in a text. Random-looking strings within a fixed form are left out: of the fixed forms
+    that start no later, the one that reaches furthest tells whether a string lies in one.
+    """
+    so_far = Window.partitionBy("row", "m.order").orderBy("m.nth").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("m.gap").cast("long") + F.col("m.length")).over(so_far)
+    spans = matched.withColumn("end", end).where("m.value_sha256 is not null").select(
+        *[c for c in matched.columns if c != "m"], (F.col("end") - F.col("m.length")).alias("start"),
+        F.col("m.order").alias("order"), "end", F.col("m.kind").alias("kind"), F.col("m.value_sha256").alias("value_sha256"),
+    )
+    before = Window.partitionBy("row").orderBy("start", "order").rowsBetween(Window.unboundedPreceding, 0)
+    reach = F.max(F.when(F.col("kind") != "random", F.col("end"))).over(before)
+    return spans.withColumn("reach", reach).where("kind != 'random' or reach is null or reach < end").drop("reach")
 
 
 def scan_secrets(
@@ -92,23 +100,20 @@ def scan_secrets(
             F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
             F.coalesce(as_column(repository).cast("string"), F.lit("")).alias("repository"),
             F.coalesce(as_column(owner).cast("string"), F.lit("")).alias("owner"),
-            F.transform(find_spans(F.col(text)), lambda s: F.struct(
-                s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"), s["kind"].alias("kind"),
-                F.sha2(s["value"], 256).alias("value_sha256"),
-            )).alias("found"),
+            find_matches(F.col(text)).alias("found"),
         ),
-        "secret-spans",
+        "secret-matches",
     )
-    each = scanned.select("row", "repository", "owner", F.explode("found").alias("s"))
+    each = stored(placed_spans(scanned.select("row", "repository", "owner", F.explode("found").alias("m"))), "secret-spans")
     frequency = stored(
-        each.select("s.value_sha256", "repository", "owner").distinct()
+        each.select("value_sha256", "repository", "owner").distinct()
         .groupBy("value_sha256").agg(
             F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
         ),
         "secret-owners",
     )
     judged = (
-        each.select("row", "s.*").join(frequency, "value_sha256")
+        each.drop("repository", "owner").join(frequency, "value_sha256")
         .withColumn("live", F.col("owners") < example_owners)
         .where((F.col("kind") != "random") | F.col("live"))
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
