@@ -50,6 +50,15 @@ def _with_overlap(candidates: DataFrame, sets: DataFrame, item: str) -> DataFram
     )
 
 
+def exact_threshold(threshold: float) -> Fraction:
+    """The fraction that a decimal threshold stands for, as 0.56 does for 14/25.
+
+    Products with the binary number are off in the last digit, which would shorten a prefix by
+    one member. The result is exact for sets of up to a million members.
+    """
+    return Fraction(str(threshold)).limit_denominator(1_000_000)
+
+
 def band_bounds(threshold: float, limit: int = 1 << 31, max_bands: int = 256) -> list[int]:
     """Integer lower bounds of the size bands: each is ceil(previous / threshold).
 
@@ -60,7 +69,7 @@ def band_bounds(threshold: float, limit: int = 1 << 31, max_bands: int = 256) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be in (0, 1], got {threshold}")
-    t = Fraction(threshold)
+    t = exact_threshold(threshold)
     bounds = [1]
     while bounds[-1] < limit and len(bounds) < max_bands:
         bounds.append(max(bounds[-1] + 1, math.ceil(Fraction(bounds[-1]) / t)))
@@ -81,7 +90,10 @@ def jaccard_pairs(sets: DataFrame, item: str, threshold: float) -> DataFrame:
     small sets that share one of its members: their sizes alone rule the
     pair out, and the pair is never produced.
     """
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)).cast("int") + 1
+    exact = exact_threshold(threshold)
+    above, below = F.lit(exact.numerator).cast("long"), F.lit(exact.denominator).cast("long")
+    # size - ceil(threshold * size) + 1, from products of whole numbers.
+    prefix_len = (F.floor(F.col("size") * (below - above) / below) + 1).cast("int")
     prefixes = sets.select(
         F.col(item).alias("_item"),
         "size",
@@ -102,7 +114,7 @@ def jaccard_pairs(sets: DataFrame, item: str, threshold: float) -> DataFrame:
         left.join(right, ["_token", "_band"])
         .where(
             ((F.col("_below") == 1) | (F.col("a") < F.col("b")))
-            & (F.least("_sa", "_sb") >= F.lit(threshold) * F.greatest("_sa", "_sb"))
+            & (F.least("_sa", "_sb") * below >= above * F.greatest("_sa", "_sb"))
         )
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
