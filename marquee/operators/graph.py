@@ -5,28 +5,19 @@ as person-to-person pairs: a title with many people would turn into a
 quadratic number of links.  Every step is a join of the edge list with a
 per-node table followed by a grouped aggregate, which Spark combines
 map-side, so a hub title costs one partial row per task.  Loops cut their
-lineage with reliable checkpoints in the session's checkpoint folder every
-few rounds, so a lost executor recomputes one round, not the whole history.
+lineage with reliable checkpoints in the session's checkpoint folder, so a
+lost executor recomputes a round or two, not the whole history.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_root
 
-# Rounds between checkpoints of a loop's state.
-CHECKPOINT_EVERY = 4
-
-
-def _cut(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
-    if round_no % every == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
-
-
 def bipartite_edges(credits: DataFrame, left: str = "tconst", right: str = "nconst") -> DataFrame:
     """Distinct (left, right) pairs, checkpointed once for reuse by every round."""
     checkpoint_root(credits.sparkSession)
@@ -36,60 +27,45 @@ def bipartite_edges(credits: DataFrame, left: str = "tconst", right: str = "ncon
 def hop_distances(edges: DataFrame, start: str) -> DataFrame:
     """(nconst, degree): least number of shared-title links from ``start``.
 
-    Breadth-first search in two half-steps per round: frontier people to
-    their titles not yet reached, those titles to their people not yet
-    reached.  Each title and person enters the frontier once.
+    Breadth-first search in two half-steps per round: from the frontier's people to their titles,
+    and on to the people of those. A title's people are one half-step nearer or farther than it
+    is, so only the frontier just left has to be taken out, and a round writes no more than the
+    titles and people that it reaches.
     """
-    spark = edges.sparkSession
-    reached = edges.where(F.col("nconst") == start).select("nconst").distinct().withColumn("degree", F.lit(0))
-    if reached.isEmpty():
-        return spark.createDataFrame([], "nconst string, degree int")
-    reached = reached.checkpoint(eager=True)
-    frontier = reached.select("nconst")
-    seen_titles = spark.createDataFrame([], "tconst string")
-    degree = 0
-    while True:
-        degree += 1
-        titles = (
-            edges.join(frontier, "nconst", "left_semi")
-            .select("tconst")
-            .distinct()
-            .join(seen_titles, "tconst", "left_anti")
-        )
-        seen_titles = _cut(seen_titles.unionByName(titles), degree, 1)
-        people = (
-            edges.join(titles, "tconst", "left_semi")
-            .select("nconst")
-            .distinct()
-            .join(reached, "nconst", "left_anti")
-        )
-        frontier = people.checkpoint(eager=True)
-        if frontier.isEmpty():
-            break
-        reached = _cut(reached.unionByName(frontier.withColumn("degree", F.lit(degree))), degree, 1)
-    return reached.select("nconst", F.col("degree").cast("int"))
+    people = edges.where(F.col("nconst") == start).select("nconst").distinct().checkpoint(eager=True)
+    titles = edges.select("tconst").limit(0)
+    reached = []
+    while not people.isEmpty():
+        reached.append(people.select("nconst", F.lit(len(reached)).alias("degree")))
+        met = edges.join(people, "nconst", "left_semi").select("tconst").distinct()
+        titles = met.join(titles, "tconst", "left_anti").checkpoint(eager=True)
+        met = edges.join(titles, "tconst", "left_semi").select("nconst").distinct()
+        people = met.join(people, "nconst", "left_anti").checkpoint(eager=True)
+    return reduce(DataFrame.unionByName, reached, people.select("nconst", F.lit(0).alias("degree")))
 
 
 def min_label_components(edges: DataFrame) -> DataFrame:
     """(nconst, component): the smallest person key reachable through shared titles.
 
-    Labels flow person -> title -> person, each side keeping the minimum it
-    sees, until no person's label changes.  The number of rounds is about
-    half the largest component's diameter.
+    A person's label is another person of the same group, at first the person. In every round
+    people take the smallest label of a label among all who share a title with them, and pass it
+    on to the person that their old label names. Chains of labels halve that way, so the number of
+    rounds grows with the logarithm of a group's diameter. The loop ends when no label changes.
     """
-    labels = edges.select("nconst").distinct().withColumn("component", F.col("nconst"))
-    labels = labels.checkpoint(eager=True)
+    labels = edges.select("nconst").distinct().withColumn("component", F.col("nconst")).checkpoint(eager=True)
     while True:
-        title_labels = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("component").alias("component"))
-        offered = edges.join(title_labels, "tconst").groupBy("nconst").agg(F.min("component").alias("offered"))
-        updated = labels.join(offered, "nconst", "left").select(
-            "nconst", F.least("component", F.coalesce("offered", "component")).alias("component"),
-            (F.col("offered") < F.col("component")).alias("_moved"),
+        named = labels.select(F.col("nconst").alias("component"), F.col("component").alias("next"))
+        ahead = labels.join(named, "component").select("nconst", "component", "next")
+        of_title = edges.join(ahead, "nconst").groupBy("tconst").agg(F.min("next").alias("next"))
+        offered = edges.join(of_title, "tconst").groupBy("nconst").agg(F.min("next").alias("offered"))
+        offered = labels.join(offered, "nconst").checkpoint(eager=True)
+        passed_on = offered.groupBy(F.col("component").alias("nconst")).agg(F.min("offered").alias("passed"))
+        updated = offered.join(passed_on, "nconst", "left").select(
+            "nconst", F.least("component", "offered", "passed").alias("component"), F.col("component").alias("before")
         ).checkpoint(eager=True)
         labels = updated.select("nconst", "component")
-        if updated.where(F.col("_moved")).isEmpty():
-            break
-    return labels
+        if updated.where("component != before").isEmpty():
+            return labels
 
 
 def bipartite_pagerank(

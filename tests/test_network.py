@@ -6,6 +6,7 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import network, reference_sql
 from marquee.sources.tables import read_table
@@ -136,7 +137,7 @@ def test_band_bounds_keep_similar_sizes_adjacent():
                     assert band(b) - band(a) in (0, 1), (threshold, a, b)
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.56, 0.8, 1.0])
 def test_jaccard_pairs_match_all_pairs(spark, threshold):
     from itertools import combinations
 
@@ -151,6 +152,9 @@ def test_jaccard_pairs_match_all_pairs(spark, threshold):
         members = {f"m{int(x)}" for x in rng.integers(0, 40, size)} | {"hot"}
         rows += [(f"s{i:03d}", m) for m in members]
     rows += [("s900", m) for m in ("m1", "m2", "hot")] + [("s901", m) for m in ("m1", "m2", "hot")]
+    # Exactly 14/25 alike, and their common members are the frequent ones.
+    common = [f"m{i}" for i in range(14)]
+    rows += [("s910", m) for m in common] + [("s911", m) for m in [*common, *(f"rare{i}" for i in range(11))]]
     pairs = spark.createDataFrame(rows, "item string, member string")
     sets = member_sets(pairs, "item", "member", 1)
     got = {(r["a"], r["b"]): r["similarity"] for r in jaccard_pairs(sets, "item", threshold).collect()}
@@ -165,3 +169,20 @@ def test_jaccard_pairs_match_all_pairs(spark, threshold):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_long_chains_and_stars(spark):
+    """Groups and distances along a chain of 40 people, a title with 50 people, and a person alone."""
+    from marquee.operators.graph import bipartite_edges, hop_distances, min_label_components
+
+    order = [int(i) for i in np.random.default_rng(3).permutation(40)]
+    rows = [(f"chain{i}", f"p{order[i + k]:02d}") for i in range(39) for k in (0, 1)]
+    rows += [("star", f"q{i:02d}") for i in range(50)] + [("own", "alone"), ("own", "alone")]
+    edges = bipartite_edges(spark.createDataFrame(rows, "tconst string, nconst string"))
+    got = {r["nconst"]: r["component"] for r in min_label_components(edges).collect()}
+    assert got == {p: {"p": "p00", "q": "q00", "a": "alone"}[p[0]] for _, p in rows}
+    middle = f"p{order[5]:02d}"
+    near = edges.where(F.col("tconst").isin([f"chain{i}" for i in range(10)]))
+    degrees = {r["nconst"]: r["degree"] for r in hop_distances(near, middle).collect()}
+    assert degrees == {f"p{order[i]:02d}": abs(i - 5) for i in range(11)}
+    assert hop_distances(edges, "nobody").count() == 0
