@@ -186,3 +186,20 @@ def test_long_chains_and_stars(spark):
     degrees = {r["nconst"]: r["degree"] for r in hop_distances(near, middle).collect()}
     assert degrees == {f"p{order[i]:02d}": abs(i - 5) for i in range(11)}
     assert hop_distances(edges, "nobody").count() == 0
+
+
+def test_ranks_settle_in_few_sweeps(spark):
+    """A chain with a star at its end, where plain sweeps shrink the error by a quarter at a time."""
+    from marquee.operators.graph import bipartite_edges, bipartite_pagerank
+
+    rows = [(f"chain{i}", f"p{i + k:02d}") for i in range(30) for k in (0, 1)] + [("star", f"q{i:02d}") for i in range(50)]
+    edges = bipartite_edges(spark.createDataFrame([*rows, ("star", "p30")], "tconst string, nconst string"))
+    ranks = {r["node"]: r["rank"] for r in bipartite_pagerank(edges, max_sweeps=18).collect()}
+    linked = defaultdict(set)
+    for title, person in [*rows, ("star", "p30")]:
+        linked[title].add(person)
+        linked[person].add(title)
+    assert ranks.keys() == linked.keys()
+    for node, rank in ranks.items():
+        want = 0.15 / len(linked) + 0.85 * sum(ranks[other] / len(linked[other]) for other in linked[node])
+        assert rank == pytest.approx(want, rel=1e-5)
