@@ -4,8 +4,8 @@ The graph is kept as its edge list of distinct (title, person) pairs, never
 as person-to-person pairs: a title with many people would turn into a
 quadratic number of links.  Every step is a join of the edge list with a
 per-node table followed by a grouped aggregate, which Spark combines
-map-side, so a hub title costs one partial row per task.  Ranks are computed
-from two bucketed tables, one by title and one by person, so
+map-side, so a hub title costs one partial row per task.  Searches and ranks
+read the edges from two bucketed tables, one by title and one by person, so
 a round shuffles what it passes on along the edges, never the edges
 themselves.  Loops cut their lineage with tables in the session's checkpoint
 folder, so a lost executor recomputes a round or two, not the whole history.
@@ -64,15 +64,17 @@ def hop_distances(edges: DataFrame, start: str) -> DataFrame:
     is, so only the frontier just left has to be taken out, and a round writes no more than the
     titles and people that it reaches.
     """
-    people = edges.where(F.col("nconst") == start).select("nconst").distinct().checkpoint(eager=True)
-    titles = edges.select("tconst").limit(0)
-    reached = []
-    while not people.isEmpty():
-        reached.append(people.select("nconst", F.lit(len(reached)).alias("degree")))
-        met = edges.join(people, "nconst", "left_semi").select("tconst").distinct()
-        titles = met.join(titles, "tconst", "left_anti").checkpoint(eager=True)
-        met = edges.join(titles, "tconst", "left_semi").select("nconst").distinct()
-        people = met.join(people, "nconst", "left_anti").checkpoint(eager=True)
+    with bucketed_tables(edges.sparkSession) as bucketed:
+        by_title, by_person = (bucketed(edges.repartition(key), key) for key in ("tconst", "nconst"))
+        people = edges.where(F.col("nconst") == start).select("nconst").distinct().checkpoint(eager=True)
+        titles = edges.select("tconst").limit(0)
+        reached = []
+        while not people.isEmpty():
+            reached.append(people.select("nconst", F.lit(len(reached)).alias("degree")))
+            met = by_person.join(people, "nconst", "left_semi").select("tconst").distinct()
+            titles = met.join(titles, "tconst", "left_anti").checkpoint(eager=True)
+            met = by_title.join(titles, "tconst", "left_semi").select("nconst").distinct()
+            people = met.join(people, "nconst", "left_anti").checkpoint(eager=True)
     return reduce(DataFrame.unionByName, reached, people.select("nconst", F.lit(0).alias("degree")))
 
 

@@ -203,3 +203,16 @@ def test_ranks_settle_in_few_sweeps(spark):
     for node, rank in ranks.items():
         want = 0.15 / len(linked) + 0.85 * sum(ranks[other] / len(linked[other]) for other in linked[node])
         assert rank == pytest.approx(want, rel=1e-5)
+
+
+def test_bucketed_edges_need_no_shuffle(spark):
+    from marquee.operators.graph import bucketed_tables, hop_distances
+
+    edges = spark.createDataFrame([(f"t{i}", f"p{i + k}") for i in range(6) for k in (0, 1)], "tconst string, nconst string")
+    with bucketed_tables(spark) as bucketed:
+        table = bucketed(edges.repartition("nconst"), "nconst")
+        plan = table.groupBy("nconst").count()._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+    before = {t.name for t in spark.catalog.listTables()}
+    assert {r["nconst"]: r["degree"] for r in hop_distances(edges, "p2").collect()} == {f"p{i}": abs(i - 2) for i in range(7)}
+    assert {t.name for t in spark.catalog.listTables()} == before
