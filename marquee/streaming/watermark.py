@@ -41,22 +41,30 @@ def run_feed_counts(
     """Count the feed files now in ``landing`` into the Parquet table ``out``/counts.
 
     The file sink appends each closed day once; its metadata log and the
-    checkpoint make a restart continue without repeating a day.
+    checkpoint make a restart continue without repeating a day. Every batch
+    opens and saves the state of all partitions, however few lines it has, so
+    there are no more of them than tasks that can run at once.
     """
     # Files count as new whatever their date.
     reader = spark.readStream.schema(RAW_FEED_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     root = out.rstrip("/")
-    query = (
-        feed_line_counts(reader.parquet(landing), lateness)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{root}/counts")
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    # A stream keeps the settings that it was started with.
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        query = (
+            feed_line_counts(reader.parquet(landing), lateness)
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", f"{root}/counts")
+            .option("checkpointLocation", f"{root}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
