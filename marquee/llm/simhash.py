@@ -6,8 +6,11 @@ The index takes the shared bits of a run of neighbours up into a node above them
 neighbouring nodes into the next level. A search starts at the top and adds up the bits in which a
 fingerprint differs from the nodes on its way; a node with too many is left out with all below it.
 
-The fingerprints are cut into blocks of neighbours. The top of the index, with one entry a block,
-tells which blocks each fingerprint has to be searched in; every task then indexes one block at a time.
+Two fingerprints with at most r different bits agree on one of r + 1 separate groups of bits. So they are
+put in Gray order r + 1 times, each time with another group in front, and near ones share their first bits
+in one of these orders. The orders are cut into blocks where the first bits change; every task indexes one
+block at a time and searches it for the block's own fingerprints. However many blocks there are, a
+fingerprint is in r + 1 of them.
 """
 
 from __future__ import annotations
@@ -27,9 +30,9 @@ from marquee.llm.text_arrays import ascii_lowered, owners, space_separated, spac
 
 SHINGLE_WORDS = 3
 SEED = 42
-# Distinct fingerprints in a block, unless that makes more than MOST_BLOCKS blocks.
+# Fingerprints in a block, unless more have the same first bits, and the most tasks that share the blocks.
 BLOCK = 1 << 14
-MOST_BLOCKS = 1 << 13
+MOST_TASKS = 1 << 13
 # Nodes or fingerprints below one node, and fingerprints that are searched for at a time.
 FANOUT = 8
 TOGETHER = 1 << 11
@@ -81,9 +84,10 @@ def fingerprint(place: Column) -> Column:
 
 
 class GrayIndex:
-    """A hierarchy over entries in Gray order: ``fixed`` marks the bits that an entry has in common, ``pattern`` holds them."""
+    """A hierarchy over fingerprints in Gray order: each node holds the bits that all below it have in common."""
 
-    def __init__(self, pattern: np.ndarray, fixed: np.ndarray):
+    def __init__(self, codes: np.ndarray):
+        pattern, fixed = codes, np.full(len(codes), _ALL)
         self.levels = []
         while True:
             first = np.arange(0, len(pattern), FANOUT)
@@ -98,7 +102,7 @@ class GrayIndex:
             pattern, fixed = ones, shared
 
     def search(self, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """(code, entry): every entry whose common bits differ from a code's in at most ``radius`` places."""
+        """(code, entry): every entry that differs from a code in at most ``radius`` bits."""
         size = len(self.levels[0][0])
         code, node = np.repeat(np.arange(len(codes)), size), np.tile(np.arange(size), len(codes))
         differences = np.zeros(len(code), np.uint8)
@@ -133,64 +137,69 @@ def _codes(places: np.ndarray) -> np.ndarray:
     return rank ^ (rank >> np.uint64(1))
 
 
-def _routes(batches: Iterator[pa.RecordBatch], blocks: np.ndarray, index: GrayIndex, radius: int) -> Iterator[pa.RecordBatch]:
-    """(block, searched, place): each fingerprint as an entry of its block, and to be searched in that and later ones."""
-    for batch in batches:
-        place, own = (batch.column(i).to_numpy() for i in (0, 1))
-        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.zeros(len(own), bool)), pa.array(place)], names=["block", "searched", "place"])
-        for first in range(0, len(place), TOGETHER):
-            code, entry = index.search(_codes(place[first: first + TOGETHER]), radius)
-            code, target = code + first, blocks[entry]
-            code, target = code[target >= own[code]], target[target >= own[code]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(target), pa.array(np.ones(len(code), bool)), pa.array(place[code])], names=["block", "searched", "place"]
-            )
-
-
-def _links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """(a, b) links that connect all near fingerprints of each block; its entries come before those searched."""
-    entries, index, current = [], None, None
+def _turned(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Each code with its first ``bits`` bits moved to its end."""
+    bits = bits.astype(np.uint64)
+    return (codes << bits) | (codes >> ((np.uint64(64) - bits) & np.uint64(63)))
+
+
+def _orders(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """(turn, place): where each fingerprint stands in the Gray order of every turn."""
+    width = 64 // (radius + 1)
     for batch in batches:
-        block, searched, place = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-        edges = np.flatnonzero((np.diff(block) != 0) | (np.diff(searched.astype(np.int8)) != 0)) + 1
-        for run in np.split(np.arange(len(block)), edges):
-            if not len(run):
-                continue
-            if block[run[0]] != current:
-                entries, index, current = [], None, block[run[0]]
-            if not searched[run[0]]:
-                entries.append(place[run])
-                continue
-            if index is None:
-                entries = np.concatenate(entries)
-                index = GrayIndex(_codes(entries), np.full(len(entries), _ALL))
+        codes = _codes(batch.column(0).to_numpy())
+        for turn in range(radius + 1):
+            turns = np.full(len(codes), turn, np.int32)
+            places = (gray_rank(_turned(codes, turns * width)) ^ _TOP).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(turns), pa.array(places)], names=["turn", "place"])
+
+
+def _links(batches: Iterator[pa.RecordBatch], radius: int, block: int) -> Iterator[pa.RecordBatch]:
+    """(a, b) links that connect all near fingerprints with the same first bits in a turn; rows come in order."""
+    width = 64 // (radius + 1)
+    turns, places, waiting = [], [], 0
+
+    def linked(turn: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for run in np.split(np.arange(len(turn)), np.flatnonzero(np.diff(turn)) + 1):
+            codes = _codes(place[run])
+            own = (gray_rank(_turned(codes, (64 - turn[run] * width) % 64)) ^ _TOP).view(np.int64)
+            index = GrayIndex(codes)
             for first in range(0, len(run), TOGETHER):
-                own = place[run[first: first + TOGETHER]]
-                code, entry = index.search(_codes(own), radius)
-                apart = own[code] != entries[entry]
-                a, b = forest(own[code[apart]], entries[entry[apart]])
+                code, entry = index.search(codes[first: first + TOGETHER], radius)
+                code, entry = code[code + first < entry] + first, entry[code + first < entry]
+                a, b = forest(own[code], own[entry])
                 yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
+    for batch in batches:
+        turns.append(batch.column(0).to_numpy())
+        places.append(batch.column(1).to_numpy())
+        waiting += len(batch)
+        if waiting >= block:
+            turn, place = np.concatenate(turns), np.concatenate(places)
+            lead = place >> (64 - width)
+            cuts = np.flatnonzero((np.diff(lead) != 0) | (np.diff(turn) != 0)) + 1
+            end = cuts[-1] if len(cuts) else 0
+            if end:
+                yield from linked(turn[:end], place[:end])
+            turns, places, waiting = [turn[end:]], [place[end:]], 0
+    if turns:
+        yield from linked(np.concatenate(turns), np.concatenate(places))
+
+
+def in_orders(nodes: DataFrame, radius: int) -> DataFrame:
+    """(turn, place): every one of ``nodes`` (place) once in each of the ``radius`` + 1 orders."""
+    return nodes.select("place").mapInArrow(partial(_orders, radius=radius), "turn int, place long")
+
 
 def near_places(nodes: DataFrame, radius: int) -> DataFrame:
-    """Links (a, b) that connect all pairs of ``nodes`` (place, distinct) with at most ``radius`` different bits.
+    """Links (a, b) that connect all pairs of ``nodes`` (place, distinct) with at most ``radius`` different bits, 63 at most.
 
-    A block's common bits and its number are all that reaches the driver, for ``MOST_BLOCKS``
-    blocks at most. Not every pair is returned: links that follow from others of the same task are left out.
+    Not every pair is returned: links that follow from others of the same task are left out.
     """
-    n = nodes.count()
-    if n < 2:
-        return nodes.sparkSession.createDataFrame([], "a long, b long")
-    blocks = min(-(-n // BLOCK), MOST_BLOCKS)
-    blocked = stored(nodes.select("place").repartitionByRange(blocks, "place").select("place", F.spark_partition_id().alias("block")), "gray-blocks")
-    code = fingerprint(F.col("place"))
-    tops = blocked.groupBy("block").agg(F.bit_and(code).alias("every"), F.bit_or(code).alias("any")).orderBy("block").collect()
-    every, some = (np.array([row[c] for row in tops], np.int64).view(np.uint64) for c in ("every", "any"))
-    numbers = np.array([row["block"] for row in tops], np.int32)
-    top = GrayIndex(every, ~(every ^ some))
-    routed = blocked.mapInArrow(partial(_routes, blocks=numbers, index=top, radius=radius), "block int, searched boolean, place long")
-    ordered = routed.repartition(blocks, "block").sortWithinPartitions("block", "searched", "place")
-    return ordered.mapInArrow(partial(_links, radius=radius), "a long, b long")
+    tasks = min(-(-nodes.count() * (radius + 1) // BLOCK), MOST_TASKS)
+    first_bits = F.shiftright("place", 64 - 64 // (radius + 1))
+    ordered = in_orders(nodes, radius).repartitionByRange(max(tasks, 1), "turn", first_bits).sortWithinPartitions("turn", "place")
+    return ordered.mapInArrow(partial(_links, radius=radius, block=BLOCK), "a long, b long")
 
 
 def simhash_components(docs: DataFrame, key: str = "doc_id", text: str = "text", radius: int = 2) -> DataFrame:

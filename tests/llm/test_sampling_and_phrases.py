@@ -184,6 +184,16 @@ def test_gray_index_finds_all_near_codes(spark, monkeypatch):
     assert parts[0] == parts[1]
 
 
+def test_fingerprints_are_searched_in_few_blocks(spark, monkeypatch):
+    """However many blocks there are, each fingerprint is sent to three of them for two different bits."""
+    rng = random.Random(25)
+    nodes = spark.createDataFrame([(rng.getrandbits(64) - (1 << 63),) for _ in range(4000)], "place long")
+    for block in (2000, 50):
+        monkeypatch.setattr(simhash, "BLOCK", block)
+        assert simhash.in_orders(nodes, 2).groupBy("turn").count().orderBy("turn").collect() == [(turn, 4000) for turn in range(3)]
+        assert simhash.near_places(nodes, 2).count() == 0
+
+
 def test_simhash_of_odd_and_no_rows(odd_rows, no_rows):
     rows = simhash.simhash_components(odd_rows).collect()
     assert len(rows) == odd_rows.count()
