@@ -65,6 +65,15 @@ def title_word_index(spark: SparkSession, folder: str, path: str | None = None)
     return spark.read.parquet(target).drop("slot")
 
 
+def shared_names(names: DataFrame) -> DataFrame:
+    """The rows of ``names`` (tconst, label, ...; each pair once) whose label several titles have.
+
+    Other labels match nothing, so they need not be repeated for every person of their title.
+    """
+    shared = names.groupBy("label").agg(F.count("*").alias("n")).where("n > 1").select("label")
+    return names.join(shared, "label", "left_semi")
+
+
 def duplicate_titles(basics: DataFrame, akas: DataFrame, credits: DataFrame, most_pairs: int = MOST_PAIRS) -> DataFrame:
     """(tconst_a, tconst_b, shared_labels, shared_people, same_type) for titles that look like the same work.
 
@@ -82,11 +91,16 @@ def duplicate_titles(basics: DataFrame, akas: DataFrame, credits: DataFrame, mos
     sizes = names.groupBy("tconst").agg(F.count("*").alias("n")).join(people.groupBy("tconst").agg(F.count("*").alias("m")), "tconst")
     large = sizes.where(F.col("n") * F.col("m") > most_pairs).select("tconst")
 
-    both = names.join(large, "tconst", "left_anti").join(people, "tconst")
-    near = both.withColumn("year", F.explode(F.array(F.col("year") - 1, F.col("year"), F.col("year") + 1)))
-    near = near.withColumnRenamed("tconst", "tconst_b")
-    small = both.withColumnRenamed("tconst", "tconst_a").join(near, ["label", "nconst", "year"]).where("tconst_a < tconst_b")
-    small = small.groupBy("tconst_a", "tconst_b").agg(
+    both = shared_names(names).join(large, "tconst", "left_anti").join(people, "tconst")
+    # The older title of a pair looks for the other one in the two-year spans of its own and the next year.
+    span = lambda year: F.shiftright(year, 1)
+    older = both.select(
+        "label", "nconst", F.col("tconst").alias("older"), F.col("year").alias("since"),
+        F.explode(F.array_distinct(F.array(span(F.col("year")), span(F.col("year") + 1)))).alias("span"),
+    )
+    small = both.withColumn("span", span(F.col("year"))).join(older, ["label", "nconst", "span"])
+    small = small.where("year = since + 1 or (year = since and older < tconst)")
+    small = small.groupBy(F.least("older", "tconst").alias("tconst_a"), F.greatest("older", "tconst").alias("tconst_b")).agg(
         F.count_distinct("label").alias("shared_labels"), F.count_distinct("nconst").alias("shared_people")
     )
 

@@ -8,7 +8,7 @@ import random
 from marquee.operators.changes import row_changes
 from marquee.plans.history import extend_history, observations, ratings_on, read_history, suspect_observations
 from marquee.plans.refresh import refresh_catalog, staged_catalog
-from marquee.plans.search import duplicate_titles, find_word, title_labels, word_index, write_word_index
+from marquee.plans.search import duplicate_titles, find_word, shared_names, title_labels, word_index, write_word_index
 
 DAY = lambda n: datetime.date(2026, 9, n)
 FEED = "file_name string, line_no long, feed_day date, tconst string, averageRating double, numVotes long"
@@ -103,3 +103,20 @@ def test_duplicate_titles_of_any_size(spark):
     credits = spark.createDataFrame([(f"t{rng.randrange(60):02d}", f"p{rng.randrange(30)}") for _ in range(300)], "tconst string, nconst string")
     found = [sorted(map(tuple, duplicate_titles(basics, akas, credits, most).collect())) for most in (10_000, 20, 0)]
     assert found[0] == found[1] == found[2] and len(found[0]) > 50
+
+
+def test_duplicate_titles_of_neighbouring_years(spark):
+    """Every two titles at most one year apart are a pair once, also where years are odd, equal or below zero."""
+    years = [-2, -1, 0, 1, 1, 2, 3, 3, 5, 8]
+    titles = [(f"tt{i}", "movie", "Same", "Same", year) for i, year in enumerate(years)]
+    basics = spark.createDataFrame(titles, "tconst string, titleType string, primaryTitle string, originalTitle string, startYear int")
+    akas = spark.createDataFrame([("tt0", "Other")], "titleId string, title string")
+    credits = spark.createDataFrame([(t[0], p) for t in titles for p in ("nm1", "nm2")], "tconst string, nconst string")
+    found = sorted(map(tuple, duplicate_titles(basics, akas, credits).collect()))
+    near = [(i, j) for j in range(len(years)) for i in range(j) if abs(years[i] - years[j]) <= 1]
+    assert found == sorted((f"tt{i}", f"tt{j}", 1, 2, True) for i, j in near)
+
+
+def test_labels_of_one_title_are_not_matched(spark):
+    names = spark.createDataFrame([("tt1", "a"), ("tt2", "a"), ("tt2", "b")], "tconst string, label string")
+    assert sorted(map(tuple, shared_names(names).select("tconst", "label").collect())) == [("tt1", "a"), ("tt2", "a")]
