@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime
 import random
+from collections import Counter
+from itertools import combinations
 
 from marquee.operators.changes import row_changes
+from marquee.plans.credits import co_credit_pairs
 from marquee.plans.history import extend_history, observations, ratings_on, read_history, suspect_observations
 from marquee.plans.refresh import refresh_catalog, staged_catalog
 from marquee.plans.search import duplicate_titles, find_word, shared_names, title_labels, word_index, write_word_index
@@ -120,3 +123,15 @@ def test_duplicate_titles_of_neighbouring_years(spark):
 def test_labels_of_one_title_are_not_matched(spark):
     names = spark.createDataFrame([("tt1", "a"), ("tt2", "a"), ("tt2", "b")], "tconst string, label string")
     assert sorted(map(tuple, shared_names(names).select("tconst", "label").collect())) == [("tt1", "a"), ("tt2", "a")]
+
+
+def test_pairs_over_small_and_large_titles(spark, tmp_path):
+    """Pairs count the same whichever of their titles are too large to list all pairs of."""
+    pick = random.Random(5)
+    people = {f"tt{t:07d}": pick.sample(range(40), 12 if t < 6 else 4) for t in range(60)}
+    rows = [(t, f"nm{p:07d}") for t, members in people.items() for p in members]
+    spark.createDataFrame(rows + rows[:50], "tconst string, nconst string").write.parquet(f"{tmp_path}/title_principals.parquet")
+    shared = Counter((f"nm{a:07d}", f"nm{b:07d}") for members in people.values() for a, b in combinations(sorted(members), 2))
+    want = sorted((*pair, n) for pair, n in shared.items() if n >= 3)
+    for heavy_people in (4, 100):
+        assert sorted(map(tuple, co_credit_pairs(spark, str(tmp_path), heavy_people=heavy_people).collect())) == want
