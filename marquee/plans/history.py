@@ -104,12 +104,18 @@ def suspect_observations(observed: DataFrame, base: DataFrame, factor: int = 10)
     counts = observed.select("tconst", "numVotes", "feed_day").unionByName(
         base.where("numVotes > 0").select("tconst", "numVotes", F.lit(None).cast("date").alias("feed_day"))
     )
+    # The typical count is no less than the least one, so only titles whose counts are far apart have suspect ones.
+    exact = lambda count: count.cast("decimal(20,0)")
+    apart = counts.groupBy("tconst").agg(
+        F.min("numVotes").alias("_least"), F.max("numVotes").alias("_most"), F.max("feed_day").alias("_last")
+    ).where(exact(F.col("_most")) > exact(F.col("_least")) * factor)
     # A title has one count a day and that of the base, so its list is short.
-    typical = counts.groupBy("tconst").agg(F.array_sort(F.collect_list("numVotes")).alias("_counts"), F.max("feed_day").alias("_last"))
-    typical = typical.where("_last is not null").select(
+    typical = counts.join(apart.where("_last is not null").select("tconst", "_last"), "tconst").groupBy("tconst", "_last").agg(
+        F.array_sort(F.collect_list("numVotes")).alias("_counts")
+    ).select(
         "tconst", "_last", F.get("_counts", F.expr("(size(_counts) - 1) div 2").cast("int")).alias("typical_votes")
     )
-    far = F.col("numVotes").cast("decimal(20,0)") > F.col("typical_votes").cast("decimal(20,0)") * factor
+    far = exact(F.col("numVotes")) > exact(F.col("typical_votes")) * factor
     return observed.join(typical, "tconst").where(far).withColumn("is_latest", F.col("feed_day") == F.col("_last")).drop("_last")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.plans.feed import current_top, latest_ratings, merge_ratings, positions
 from marquee.plans.history import observations, suspect_observations
 from marquee.plans.report import ranked_report
+from marquee.session import persist_sized
 from marquee.sinks.csv import write_csv
 from marquee.sinks.versions import next_version, publish
 from marquee.sources.tables import Catalog
@@ -44,11 +45,15 @@ def refresh_report(
     paths = {name: f"{state.rstrip('/')}/{folder}" for name, folder in folders.items()}
 
     base = catalog.ratings.select("tconst", "averageRating", "numVotes").distinct()
-    observed = observations(ingested(spark, f"{state.rstrip('/')}/feed"))
-    suspect_observations(observed, base).write.mode("overwrite").parquet(paths["suspects"])
-    held = spark.read.parquet(paths["suspects"]).select("tconst", "feed_day")
-    sound = observed.join(held, ["tconst", "feed_day"], "left_anti")
-    merge_ratings(base, latest_ratings(sound)).write.mode("overwrite").parquet(paths["ratings"])
+    # Both tables come from the observations of the whole feed, so these are made once.
+    observed = persist_sized(observations(ingested(spark, f"{state.rstrip('/')}/feed")))
+    try:
+        suspect_observations(observed, base).write.mode("overwrite").parquet(paths["suspects"])
+        held = spark.read.parquet(paths["suspects"]).select("tconst", "feed_day")
+        sound = observed.join(held, ["tconst", "feed_day"], "left_anti")
+        merge_ratings(base, latest_ratings(sound)).write.mode("overwrite").parquet(paths["ratings"])
+    finally:
+        observed.unpersist()
     publish(spark, state, version, folders)
 
     ratings = spark.read.parquet(paths["ratings"])

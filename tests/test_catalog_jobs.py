@@ -83,6 +83,17 @@ def test_suspect_votes_use_the_lower_median(spark):
     }
 
 
+def test_suspect_votes_with_nulls_and_zeros(spark):
+    votes = {"tt1": [10, 20, None, 1000, 30], "tt2": [5, 51, None], "tt3": [None, None], "tt5": [0, 0, 1]}
+    rows = [("f", 2, DAY(i + 1), key, 5.0, n) for key, counts in votes.items() for i, n in enumerate(counts)]
+    base = spark.createDataFrame([("tt1", 40), ("tt2", 0), ("tt4", 7), (None, 1)], "tconst string, numVotes long")
+    found = suspect_observations(observations(spark.createDataFrame(rows, FEED)), base).collect()
+    # Known of tt1 are 10, 20, 30, 40 and 1000, and of tt2 only 5 and 51.
+    assert sorted((r["tconst"], r["feed_day"].day, r["numVotes"], r["typical_votes"], r["is_latest"]) for r in found) == [
+        ("tt1", 4, 1000, 30, False), ("tt2", 2, 51, 5, False), ("tt5", 3, 1, 0, True)
+    ]
+
+
 def test_one_word_is_read_from_one_folder(spark, sf001, tmp_path):
     """A lookup works although all files in the other folders are spoilt."""
     labels = title_labels(*(spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("title_basics", "title_akas")))
